@@ -1,0 +1,83 @@
+-- Clean trips from the raw green and yellow feeds (DuckDB): staging, union,
+-- surrogate key, payment label and the first-drop-off deduplication.
+with stage_green as (
+    select
+        cast(VendorID as integer) as vendor_id,
+        case when regexp_matches(trim(RatecodeID), '^[+-]?[0-9]+$') then try_cast(trim(RatecodeID) as integer) end as rate_code_id,
+        cast(PULocationID as integer) as pickup_location_id,
+        cast(DOLocationID as integer) as dropoff_location_id,
+        lpep_pickup_datetime as pickup_datetime,
+        lpep_dropoff_datetime as dropoff_datetime,
+        store_and_fwd_flag,
+        cast(passenger_count as integer) as passenger_count,
+        cast(trip_distance as decimal(18,3)) as trip_distance,
+        cast(trip_type as integer) as trip_type,
+        cast(fare_amount as decimal(18,3)) as fare_amount,
+        cast(extra as decimal(18,3)) as extra,
+        cast(mta_tax as decimal(18,3)) as mta_tax,
+        cast(tip_amount as decimal(18,3)) as tip_amount,
+        cast(tolls_amount as decimal(18,3)) as tolls_amount,
+        cast(ehail_fee as decimal(18,3)) as ehail_fee,
+        cast(improvement_surcharge as decimal(18,3)) as improvement_surcharge,
+        cast(total_amount as decimal(18,3)) as total_amount,
+        cast(payment_type as integer) as payment_type
+    from green_trips
+    where VendorID is not null
+),
+stage_yellow as (
+    select
+        cast(VendorID as integer) as vendor_id,
+        cast(RatecodeID as integer) as rate_code_id,
+        cast(PULocationID as integer) as pickup_location_id,
+        cast(DOLocationID as integer) as dropoff_location_id,
+        tpep_pickup_datetime as pickup_datetime,
+        tpep_dropoff_datetime as dropoff_datetime,
+        store_and_fwd_flag,
+        cast(passenger_count as integer) as passenger_count,
+        cast(trip_distance as decimal(18,3)) as trip_distance,
+        cast(1 as integer) as trip_type,
+        cast(fare_amount as decimal(18,3)) as fare_amount,
+        cast(extra as decimal(18,3)) as extra,
+        cast(mta_tax as decimal(18,3)) as mta_tax,
+        cast(tip_amount as decimal(18,3)) as tip_amount,
+        cast(tolls_amount as decimal(18,3)) as tolls_amount,
+        cast(0 as decimal(18,3)) as ehail_fee,
+        cast(improvement_surcharge as decimal(18,3)) as improvement_surcharge,
+        cast(total_amount as decimal(18,3)) as total_amount,
+        cast(payment_type as integer) as payment_type
+    from yellow_trips
+    where VendorID is not null
+),
+unioned as (
+    select *, 'Green' as service_type from stage_green
+    union all
+    select *, 'Yellow' as service_type from stage_yellow
+),
+ranked as (
+    select *, row_number() over (
+        partition by vendor_id, pickup_datetime, pickup_location_id, service_type
+        order by dropoff_datetime asc nulls last, rate_code_id asc nulls last,
+            dropoff_location_id asc nulls last, store_and_fwd_flag asc nulls last,
+            passenger_count asc nulls last, trip_distance asc nulls last, trip_type asc nulls last,
+            fare_amount asc nulls last, extra asc nulls last, mta_tax asc nulls last,
+            tip_amount asc nulls last, tolls_amount asc nulls last, ehail_fee asc nulls last,
+            improvement_surcharge asc nulls last, total_amount asc nulls last,
+            payment_type asc nulls last
+    ) as rn
+    from unioned
+)
+select
+    md5(concat_ws('-',
+        coalesce(cast(vendor_id as varchar), '_dbt_utils_surrogate_key_null_'),
+        coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), '_dbt_utils_surrogate_key_null_'),
+        coalesce(cast(pickup_location_id as varchar), '_dbt_utils_surrogate_key_null_'),
+        coalesce(service_type, '_dbt_utils_surrogate_key_null_'))) as trip_id,
+    vendor_id, service_type, rate_code_id, pickup_location_id, dropoff_location_id,
+    pickup_datetime, dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance,
+    trip_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
+    improvement_surcharge, total_amount,
+    coalesce(r.payment_type, 0) as payment_type,
+    coalesce(p.description, 'Unknown') as payment_type_description
+from ranked r
+left join payment_types p on coalesce(r.payment_type, 0) = p.payment_type
+where rn = 1
