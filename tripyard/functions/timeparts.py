@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
 _MICROS_PER_MINUTE = 60_000_000
 
 
 def _epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts.cast(T.TimestampNTZType()))
+    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    return F.timestamp_diff("MICROSECOND", epoch, ts.cast(T.TimestampNTZType()))
 
 
 def _floor_minutes(ts: Column) -> Column:
