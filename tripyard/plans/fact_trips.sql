@@ -8,6 +8,6 @@ select
     cast(date_diff('minute', date_trunc('minute', c.pickup_datetime), date_trunc('minute', c.dropoff_datetime)) as bigint) as trip_duration_minutes,
     c.fare_amount, c.extra, c.mta_tax, c.tip_amount, c.tolls_amount, c.ehail_fee,
     c.improvement_surcharge, c.total_amount, c.payment_type, c.payment_type_description
-from clean_trips c
+from trips_clean c
 left join taxi_zones pz on c.pickup_location_id = pz.locationid
 left join taxi_zones dz on c.dropoff_location_id = dz.locationid

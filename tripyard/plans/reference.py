@@ -14,12 +14,33 @@ _HERE = Path(__file__).parent
 
 # Which named intermediate results each SQL file reads, in build order.
 _DEPENDS = {
-    "clean_trips": [],
-    "fact_trips": ["clean_trips"],
+    "trips_unioned": ["stage_green", "stage_yellow"],
+    "trips_clean": ["trips_unioned"],
+    "fact_trips": ["trips_clean"],
     "monthly_zone_revenue": ["fact_trips"],
+    "dim_vendors": ["fact_trips"],
+    "mart_row_count": ["monthly_zone_revenue"],
+    "best_zone_of_year": ["monthly_zone_revenue"],
+    "trips_in_month": ["monthly_zone_revenue"],
+    "mart_fact_reconciliation": ["fact_trips", "monthly_zone_revenue"],
+    "check_not_null": ["trips_unioned"],
+    "check_unique": ["trips_unioned"],
+    "check_unique_combination": ["trips_unioned"],
+    "check_accepted_values": ["fact_trips"],
+    "check_relationships": ["fact_trips", "dim_zones"],
+    "dev_target_build": ["fact_trips"],
+    "longest_trip_day": ["daily_max_distance"],
+    "top_pickup_zone": ["daily_zone_total_amount"],
+    "landing_backfill_from_parquet": ["row_fingerprint"],
+    "green_landing_backfill_from_parquet": ["green_fingerprint"],
 }
 
 
+def available() -> list[str]:
+    """Names of all reference statements."""
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
 def _text(name: str) -> str:
     lines = (_HERE / f"{name}.sql").read_text().splitlines()
     return "\n".join(line for line in lines if not line.startswith("--")).strip().rstrip(";")
@@ -40,4 +61,6 @@ def reference_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} as (\n{_text(d)}\n)" for d in deps)
+    if body[:5].lower() == "with ":
+        return f"with {ctes},\n{body[5:]}"
     return f"with {ctes}\n{body}"
