@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions import month_of
-from tripyard.plans import analyses, build, landing, quality, staging, warehouse
+from tripyard.plans import analyses, build, incremental, landing, layouts, quality, staging, warehouse
 from tripyard.schemas import FACT_CONTRACT, landing_columns
 from tripyard.session import run_dir
 from tripyard.sources import delivered
@@ -314,3 +314,87 @@ def multi_month_backfill(spark: SparkSession, root: str, service: str = "yellow"
 def landing_table_columns(service: str) -> list[str]:
     return landing_columns(service)
 
+
+
+def insert_only_merge(spark: SparkSession, root: str, target_year: int = 2019,
+                      batch_file: str = "yellow_tripdata_2020-01.csv") -> DataFrame:
+    """Merge one stamped monthly batch into a landing table built from a year of files."""
+    yellow = _t(spark, root, "yellow_trips")
+    table = landing.LandingTable(spark, run_dir(spark, "merge"), "yellow")
+    year_rows = yellow.where(F.col("filename").startswith(f"yellow_tripdata_{target_year}-"))
+    table.append(landing.backfill_rows(landing.stamp_batch(year_rows, "yellow")))
+    batch = landing.stamp_batch(yellow.where(F.col("filename") == F.lit(batch_file)), "yellow")
+    table.append(batch)
+    return table.read()
+
+
+# ---- layouts ----------------------------------------------------------------------------------
+
+
+def partitioned_trip_copy(spark: SparkSession, root: str) -> DataFrame:
+    """The yellow trips stored partitioned by drop-off date and sorted by vendor, read back."""
+    return layouts.partitioned_trip_copy(_t(spark, root, "yellow_trips"), run_dir(spark, "layout") + "/trips")
+
+
+def vendors_in_range(spark: SparkSession, root: str, lo: dt.datetime = dt.datetime(2020, 3, 1),
+                     hi: dt.datetime = dt.datetime(2020, 3, 15)) -> DataFrame:
+    """Distinct vendors dropped off in ``[lo, hi]``, read from the date-partitioned copy."""
+    laid_out = partitioned_trip_copy(spark, root)
+    return layouts.vendors_in_range(laid_out, lo, hi, partitioned=True)
+
+
+def warehouse_table_layouts(spark: SparkSession, root: str) -> DataFrame:
+    from tripyard.sources.tables import table_path
+
+    return layouts.warehouse_table_layouts(spark, table_path(root, "yellow_trips"), run_dir(spark, "layouts"))
+
+
+# ---- incremental fact ---------------------------------------------------------------------------
+
+
+def high_water_filter(spark: SparkSession, root: str, target_before: dt.datetime = dt.datetime(2020, 1, 1)) -> DataFrame:
+    """Clean trips later than the latest pick-up of a fact holding the trips before ``target_before``."""
+    from tripyard.operators.merges import high_water_filter as keep_later, high_water_mark
+
+    fact = stored_fact(spark, root, "high-water")
+    target = fact.where(F.col("pickup_datetime") < F.lit(target_before.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+    return keep_later(trips_clean(spark, root), "pickup_datetime", high_water_mark(target, "pickup_datetime"))
+
+
+def fact_incremental_build(spark: SparkSession, root: str, first_through: str = "2020-06") -> DataFrame:
+    """Run 1 builds the fact from files up to ``first_through``; run 2 adds later pick-ups from all rows."""
+    path = run_dir(spark, "incremental") + "/fact_trips"
+    raw = raw_feeds(spark, root)
+    zones_dim = warehouse.dim_zones(raw.zones)
+    early = incremental.filename_month() <= F.lit(first_through)
+    first = incremental.clean_trips_from(raw.green.where(early), raw.yellow.where(early), raw.payment_types)
+    incremental.run_fact(spark, first, zones_dim, path)
+    everything = incremental.clean_trips_from(raw.green, raw.yellow, raw.payment_types)
+    return incremental.run_fact(spark, everything, zones_dim, path)
+
+
+def ingest_then_refresh(spark: SparkSession, root: str, first_through: str = "2020-06") -> DataFrame:
+    """Monthly cycle after a start from files up to ``first_through``; returns the final mart."""
+    out = run_dir(spark, "cycle")
+    raw = raw_feeds(spark, root)
+    feeds = {"green": raw.green, "yellow": raw.yellow}
+    tables = {s: landing.LandingTable(spark, f"{out}/landing_{s}", s) for s in feeds}
+    for s, rows in feeds.items():
+        start = rows.where(incremental.filename_month() <= F.lit(first_through))
+        tables[s].append(landing.backfill_rows(landing.stamp_batch(start, s)))
+    clean = incremental.clean_trips_from(
+        tables["green"].read().drop("unique_row_id"), tables["yellow"].read().drop("unique_row_id"),
+        raw.payment_types,
+    )
+    fact_path = f"{out}/fact_trips"
+    incremental.run_fact(spark, clean, warehouse.dim_zones(raw.zones), fact_path)
+    later = sorted(
+        r[0] for r in raw.yellow.select(incremental.filename_month().alias("m"))
+        .unionByName(raw.green.select(incremental.filename_month().alias("m")))
+        .where(F.col("m") > F.lit(first_through)).distinct().collect()
+    )
+    batches = {m: {s: rows.where(incremental.filename_month() == F.lit(m)) for s, rows in feeds.items()} for m in later}
+    mart = incremental.monthly_cycle(spark, tables, batches, raw.zones, raw.payment_types, fact_path, out)
+    if mart is None:
+        mart = warehouse.monthly_zone_revenue(build.read_fact(spark, fact_path))
+    return mart

@@ -45,9 +45,11 @@ def month_key_of(path: Column) -> Column:
     return F.concat_ws("-", F.regexp_extract(path, _NAME, 2), F.regexp_extract(path, _NAME, 3))
 
 
-def read_delivered_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_delivered_lines(spark: SparkSession, root: str, name_glob: str | None = None) -> DataFrame:
     """All files below ``root`` as ``(path, line_no, line)``; ``path`` is relative, without ``.gz``.
 
+    ``name_glob`` keeps only files whose name matches the pattern.
+
     Line numbers are exact: each file split's lines are counted, the counts are
     summed over the earlier splits of the same file (a table with one row per
     split), and every line adds its position inside its split.
@@ -55,8 +57,11 @@ def read_delivered_lines(spark: SparkSession, root: str) -> DataFrame:
     fs_root = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = fs_root.getFileSystem(spark._jsc.hadoopConfiguration())
     prefix = fs.makeQualified(fs_root).toUri().toString().rstrip("/") + "/"
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
     raw = (
-        spark.read.option("recursiveFileLookup", "true").text(root)
+        reader.text(root)
         .select(
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_start"),
