@@ -45,30 +45,24 @@ def month_key_of(path: Column) -> Column:
     return F.concat_ws("-", F.regexp_extract(path, _NAME, 2), F.regexp_extract(path, _NAME, 3))
 
 
-def read_delivered_lines(spark: SparkSession, root: str, name_glob: str | None = None) -> DataFrame:
-    """All files below ``root`` as ``(path, line_no, line)``; ``path`` is relative, without ``.gz``.
+def qualified_prefix(spark: SparkSession, root: str) -> str:
+    """The fully qualified URI of ``root`` with a trailing slash, as file paths report it."""
+    fs_root = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = fs_root.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.makeQualified(fs_root).toUri().toString().rstrip("/") + "/"
 
-    ``name_glob`` keeps only files whose name matches the pattern.
 
-    Line numbers are exact: each file split's lines are counted, the counts are
-    summed over the earlier splits of the same file (a table with one row per
-    split), and every line adds its position inside its split.
+def number_lines(raw: DataFrame, prefix: str) -> DataFrame:
+    """``(path, line_no, line)`` from text lines carrying ``_file``, ``_start`` (split offset) and ``line``.
+
+    Line numbers are exact even when one file is split across tasks: each
+    split's lines are counted, the counts of the file's earlier splits are
+    summed (a small table with one row per split), and every line adds its
+    position inside its split. The position comes from
+    ``monotonically_increasing_id`` taken right above the scan, where a split's
+    lines are consecutive and in file order.
     """
-    fs_root = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = fs_root.getFileSystem(spark._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(fs_root).toUri().toString().rstrip("/") + "/"
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    raw = (
-        reader.text(root)
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_rid"),
-            F.col("value").alias("line"),
-        )
-    )
+    raw = raw.withColumn("_rid", F.monotonically_increasing_id())
     splits = raw.groupBy("_file", "_start").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(
         Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,6 +82,22 @@ def read_delivered_lines(spark: SparkSession, root: str, name_glob: str | None =
     )
 
 
+def read_delivered_lines(spark: SparkSession, root: str, name_glob: str | None = None) -> DataFrame:
+    """All files below ``root`` as ``(path, line_no, line)``; ``path`` is relative, without ``.gz``.
+
+    ``name_glob`` keeps only files whose name matches the pattern.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    raw = reader.text(root).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.col("value").alias("line"),
+    )
+    return number_lines(raw, qualified_prefix(spark, root))
+
+
 def split_fields(line: Column) -> Column:
     """Raw field texts of a CSV line, quotes kept (quoted commas stay inside their field)."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
