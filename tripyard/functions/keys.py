@@ -27,11 +27,12 @@ def timestamp_text(col: Column) -> Column:
 def plain_number_text(col: Column) -> Column:
     """Shortest decimal text of a double without an exponent, trailing '.0' dropped.
 
-    Spark prints 1.0E7 and 5.0E-4; the exponent is expanded so that the text is
-    10000000 and 0.0005, then trailing fractional zeros go: 10.0 gives 10.
+    Spark prints the shortest text that round-trips, so without an exponent the
+    only zero to drop is a final '.0' (10.0 gives 10). With an exponent (1.0E7,
+    5.0E-4) the digits are shifted into place and trailing fractional zeros
+    removed, giving 10000000 and 0.0005.
     """
     text = col.cast("double").cast("string")
-    has_exponent = F.contains(text, F.lit("E"))
     mantissa = F.substring_index(text, "E", 1)
     exponent = F.substring_index(text, "E", -1).try_cast("int")
     sign = F.when(F.startswith(mantissa, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
@@ -45,10 +46,11 @@ def plain_number_text(col: Column) -> Column:
         .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
         .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n))),
     )
-    plain = F.when(has_exponent, expanded).otherwise(text)
-    trimmed = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(trimmed, r"\.$", "")
-
+    expanded = F.regexp_replace(F.regexp_replace(expanded, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    without_point_zero = F.when(
+        F.endswith(text, F.lit(".0")), F.substring(text, F.lit(1), F.length(text) - 2)
+    ).otherwise(text)
+    return F.when(F.contains(text, F.lit("E")), expanded).otherwise(without_point_zero)
 
 
 def value_text(col: Column, data_type: T.DataType) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,29 +89,33 @@ class LandingTable:
         """The distinct months of a batch: one row per calendar month, a small bounded list."""
         return [r[0] for r in batch.select(month_of_row(self.service)).distinct().collect()]
 
+    def _known(self, months: list) -> DataFrame:
+        present = [m for m in months if m is not None]
+        cond = F.col(PARTITION).isin(present) if present else F.lit(False)
+        if None in months:
+            cond = cond | F.col(PARTITION).isNull()
+        return self._read_all().where(cond)
+
     def new_rows(self, batch: DataFrame) -> DataFrame:
         """Batch rows whose fingerprint the table lacks, reading only the batch's months."""
         self.ensure()
-        months = self.months_of(batch)
-        known = [m for m in months if m is not None]
-        cond = F.col(PARTITION).isin(known) if known else F.lit(False)
-        if None in months:
-            cond = cond | F.col(PARTITION).isNull()
-        target = self._read_all().where(cond)
-        return merge_insert_only(target, batch)
+        return merge_insert_only(self._known(self.months_of(batch)), batch)
 
     def append(self, batch: DataFrame) -> int:
         """Insert-only merge of a stamped batch; returns the number of rows inserted.
 
-        The new rows are stored first under the shared folder and then appended,
-        so the append reads a fixed set of files and never the table it writes.
+        The batch is computed once and stored under the shared checkpoint folder;
+        its months (a short list) select the partitions the anti join reads, and
+        the insert counts its rows while writing.
         """
-        fresh = self.new_rows(batch).withColumn(PARTITION, month_of_row(self.service))
-        fresh = fresh.checkpoint(eager=True)
-        n = fresh.count()
-        if n:
-            fresh.select(*self.schema.fieldNames()).write.mode("append").partitionBy(PARTITION).parquet(self.path)
-        return n
+        self.ensure()
+        staged = batch.withColumn(PARTITION, month_of_row(self.service)).checkpoint(eager=True)
+        months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
+        fresh = merge_insert_only(self._known(months), staged)
+        seen = Observation("landing_insert")
+        counted = fresh.select(*self.schema.fieldNames()).observe(seen, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("append").partitionBy(PARTITION).parquet(self.path)
+        return int(seen.get.get("rows", 0))
 
 
 def ingest_delivered(spark: SparkSession, lines: DataFrame, service: str, landing: LandingTable,
