@@ -11,22 +11,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MICROS_PER_MINUTE = 60_000_000
+def _minute_index(ts: Column) -> Column:
+    """Minutes from 1970-01-01 00:00 to the start of the timestamp's minute, zone-free.
 
+    Built from the calendar date and the hour and minute fields, which on a
+    zone-less timestamp do not consult the session zone.
+    """
+    local = ts.cast(T.TimestampNTZType())
+    days = F.datediff(local.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * F.lit(1440) + F.hour(local) * F.lit(60) + F.minute(local)
 
-def _epoch_micros(ts: Column) -> Column:
-    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-    return F.timestamp_diff("MICROSECOND", epoch, ts.cast(T.TimestampNTZType()))
 
-
-def _floor_minutes(ts: Column) -> Column:
-    micros = _epoch_micros(ts)
-    return (micros - F.pmod(micros, F.lit(_MICROS_PER_MINUTE))) / F.lit(_MICROS_PER_MINUTE)
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds (with fraction) from 1970-01-01 00:00:00 to a zone-less timestamp, zone-free."""
+    local = ts.cast(T.TimestampNTZType())
+    days = F.datediff(local.cast("date"), F.lit("1970-01-01").cast("date")).cast("double")
+    seconds = F.extract(F.lit("SECOND"), local).cast("double")
+    return days * F.lit(86400.0) + F.hour(local) * F.lit(3600.0) + F.minute(local) * F.lit(60.0) + seconds
 
 
 def duration_minutes(start: Column, end: Column) -> Column:
     """Signed count of minute boundaries between two times (10:00:59 to 10:01:01 is 1)."""
-    return (_floor_minutes(end) - _floor_minutes(start)).cast("bigint")
+    return (_minute_index(end) - _minute_index(start)).cast("bigint")
 
 
 def day_of(ts: Column) -> Column:

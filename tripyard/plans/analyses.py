@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions import day_of
+from tripyard.functions.timeparts import epoch_seconds
 from tripyard.operators import checked_broadcast, filter_calendar, filter_time_range, top_k
 
 MONEY_SUM = T.DecimalType(18, 3)
@@ -157,7 +158,7 @@ def source_freshness(feeds: dict[str, tuple[DataFrame, str]], as_of: dt.datetime
     latest = parts[0]
     for p in parts[1:]:
         latest = latest.unionByName(p)
-    age = (F.timestamp_diff("MICROSECOND", F.col("latest"), as_of_col) / F.lit(3_600_000_000)).cast("double")
+    age = (epoch_seconds(as_of_col) - epoch_seconds(F.col("latest"))) / F.lit(3600.0)
     return latest.withColumn("age_hours", age).withColumn(
         "status",
         F.when(F.col("latest").isNull(), "error")
