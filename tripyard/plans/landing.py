@@ -128,6 +128,7 @@ def ingest_delivered(spark: SparkSession, lines: DataFrame, service: str, landin
     path, order, so one run equals loading the files one by one in that order.
     Returns the per-file validation report.
     """
+    landing.ensure()
     selected = lines if paths is None else lines.where(F.col("path").isin(paths))
     selected = selected.where(delivered.service_of(F.col("path")) == F.lit(service))
     report = delivered.validate_files(selected).checkpoint(eager=True)

@@ -49,7 +49,8 @@ def qualified_prefix(spark: SparkSession, root: str) -> str:
     """The fully qualified URI of ``root`` with a trailing slash, as file paths report it."""
     fs_root = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = fs_root.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(fs_root).toUri().toString().rstrip("/") + "/"
+    uri = fs.makeQualified(fs_root).toUri().toString().rstrip("/") + "/"
+    return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
 
 
 def number_lines(raw: DataFrame, prefix: str) -> DataFrame:
@@ -62,7 +63,9 @@ def number_lines(raw: DataFrame, prefix: str) -> DataFrame:
     ``monotonically_increasing_id`` taken right above the scan, where a split's
     lines are consecutive and in file order.
     """
-    raw = raw.withColumn("_rid", F.monotonically_increasing_id())
+    raw = raw.withColumns(
+        {"_rid": F.monotonically_increasing_id(), "_file": F.regexp_replace("_file", "^file:///", "file:/")}
+    )
     splits = raw.groupBy("_file", "_start").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(
         Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
