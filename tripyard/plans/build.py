@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.functions import month_of
 from tripyard.plans import quality, staging, warehouse
@@ -64,9 +65,17 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> DataFrame
     return read_fact(fact.sparkSession, path)
 
 
+FACT_STORED = T.StructType(list(FACT_CONTRACT.fields) + [T.StructField(FACT_PARTITION, T.DateType())])
+
+
+def read_stored_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact with its partition column; an empty fact reads as no rows."""
+    return spark.read.schema(FACT_STORED).parquet(path)
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The stored fact with its contract columns (the partition column is storage only)."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return read_stored_fact(spark, path).select(*FACT_COLUMNS)
 
 
 def build_warehouse(spark: SparkSession, raw: RawFeeds, out_dir: str, window: tuple | None = None,

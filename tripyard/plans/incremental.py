@@ -48,12 +48,12 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     touched = F.col(PARTITION).isin(known) if known else F.lit(False)
     if None in months:
         touched = touched | F.col(PARTITION).isNull()
-    current = spark.read.parquet(path).where(touched)
+    current = build.read_stored_fact(spark, path).where(touched)
     merged = merge_upsert(current.select(*FACT_COLUMNS, PARTITION), batch, "trip_id")
     staged = f"{shared_dir(spark).rstrip('/')}/tripyard-upsert-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staged)
     (
-        spark.read.parquet(staged).select(*FACT_COLUMNS, PARTITION)
+        spark.read.schema(build.FACT_STORED).parquet(staged).select(*FACT_COLUMNS, PARTITION)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION).parquet(path)
     )
