@@ -33,6 +33,15 @@ _DEPENDS = {
     "top_pickup_zone": ["daily_zone_total_amount"],
     "landing_backfill_from_parquet": ["row_fingerprint"],
     "green_landing_backfill_from_parquet": ["green_fingerprint"],
+    "delivered_line_checks": ["delivered_lines"],
+    "csv_file_validation": ["delivered_line_checks"],
+    "yellow_csv_rows": ["delivered_lines", "delivered_line_checks"],
+    "green_csv_rows": ["delivered_lines", "delivered_line_checks"],
+    "multi_month_backfill": ["yellow_csv_rows"],
+    "monthly_file_ingest": ["delivered_lines", "yellow_csv_rows"],
+    "green_monthly_file_ingest": ["delivered_lines", "green_csv_rows"],
+    "insert_only_merge": ["row_fingerprint"],
+    "high_water_filter": ["fact_trips"],
 }
 
 

@@ -24,7 +24,11 @@ from tripyard.operators import checked_broadcast
 from tripyard.schemas import RAW_BY_SERVICE
 
 _FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# Accepted texts: 'YYYY-MM-DD HH:MM:SS' timestamps, optionally signed whole numbers for integers, plain or
+# scientific decimals for doubles; surrounding spaces are allowed in numbers.
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_DOUBLE_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _NAME = r"(?:^|/)(yellow|green)_tripdata_([0-9]{4})-([0-9]{2})\.csv(?:\.gz)?$"
 
 SERVICES = ("yellow", "green")
@@ -118,6 +122,10 @@ def _convert(value: Column, is_null: Column, data_type: T.DataType) -> Column:
         return F.when(~is_null, value)
     if isinstance(data_type, T.TimestampNTZType):
         typed = F.when(value.rlike(_TIMESTAMP_TEXT), value.try_cast(T.TimestampNTZType()))
+    elif isinstance(data_type, (T.IntegerType, T.LongType)):
+        typed = F.when(value.rlike(_INTEGER_TEXT), F.trim(value).try_cast(data_type))
+    elif isinstance(data_type, T.DoubleType):
+        typed = F.when(value.rlike(_DOUBLE_TEXT), F.trim(value).try_cast(data_type))
     else:
         typed = value.try_cast(data_type)
     return F.when(~is_null, typed)
