@@ -16,6 +16,7 @@ treated as a first build.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,13 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import month_of
 from tripyard.operators.merges import append_new_columns, high_water_filter, high_water_mark, merge_upsert
-from tripyard.plans import build, landing, staging, warehouse
+from tripyard.plans import build, landing, quality, staging, warehouse
 from tripyard.schemas import FACT_COLUMNS
 from tripyard.session import shared_dir
 from tripyard.sources.writers import materialize_table, path_exists
 
 PARTITION = build.FACT_PARTITION
+log = logging.getLogger(__name__)
 
 
 def fact_exists(spark: SparkSession, path: str) -> bool:
@@ -96,16 +98,18 @@ def append_with_new_columns(spark: SparkSession, path: str, batch: DataFrame) ->
 
 
 def monthly_cycle(spark: SparkSession, landing_tables: dict[str, landing.LandingTable], month_batches: dict,
-                  zones: DataFrame, payment_types: DataFrame, fact_path: str, out_dir: str) -> DataFrame:
+                  zones: DataFrame, payment_types: DataFrame, fact_path: str, out_dir: str,
+                  run_tests: bool = True) -> DataFrame:
     """For each new month in order: land its rows, refresh the fact incrementally, rebuild vendors and mart.
 
     ``month_batches`` maps 'YYYY-MM' to ``{service: raw rows of that month's file}``.
     The clean trips are rebuilt from all landing rows; only those after the
     fact's mark are merged, and that bound reaches the dedup before its shuffle.
-    Returns the final revenue mart.
+    After the last month the data tests of the refreshed tables run; failures
+    are logged. Returns the final revenue mart.
     """
     zones_dim = warehouse.dim_zones(zones)
-    mart = None
+    mart = vendors = fact = None
     for month in sorted(month_batches):
         for service, rows in month_batches[month].items():
             landing_tables[service].append(landing.backfill_rows(landing.stamp_batch(rows, service)))
@@ -115,6 +119,12 @@ def monthly_cycle(spark: SparkSession, landing_tables: dict[str, landing.Landing
             payment_types,
         )
         fact = run_fact(spark, clean, zones_dim, fact_path)
-        materialize_table(warehouse.dim_vendors(fact), f"{out_dir}/dim_vendors")
+        vendors = materialize_table(warehouse.dim_vendors(fact), f"{out_dir}/dim_vendors")
         mart = materialize_table(warehouse.monthly_zone_revenue(fact), f"{out_dir}/monthly_zone_revenue")
+    if run_tests and mart is not None:
+        tables = {"fact_trips": fact, "dim_vendors": vendors, "monthly_zone_revenue": mart, "dim_zones": zones_dim,
+                  "payment_types": payment_types}
+        rules = [r for r in quality.warehouse_rules() if r.table in tables]
+        for table, test, columns, n in quality.failed_rules(quality.check_suite(spark, tables, rules)):
+            log.warning("data test failed after the monthly cycle: %s %s(%s): %d", table, test, columns, n)
     return mart

@@ -104,14 +104,19 @@ class LandingTable:
     def append(self, batch: DataFrame) -> int:
         """Insert-only merge of a stamped batch; returns the number of rows inserted.
 
-        The batch is computed once and stored under the shared checkpoint folder;
-        its months (a short list) select the partitions the anti join reads, and
-        the insert counts its rows while writing.
+        Into an empty table the batch is written in one pass. Otherwise it is
+        computed once and stored under the shared checkpoint folder; its months
+        (a short list) select the partitions the anti join reads. The insert
+        counts its rows while writing.
         """
         self.ensure()
-        staged = batch.withColumn(PARTITION, month_of_row(self.service)).checkpoint(eager=True)
-        months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
-        fresh = merge_insert_only(self._known(months), staged)
+        dated = batch.withColumn(PARTITION, month_of_row(self.service))
+        if self._read_all().limit(1).count() == 0:
+            fresh = dated
+        else:
+            staged = dated.checkpoint(eager=True)
+            months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
+            fresh = merge_insert_only(self._known(months), staged)
         seen = Observation("landing_insert")
         counted = fresh.select(*self.schema.fieldNames()).observe(seen, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("append").partitionBy(PARTITION).parquet(self.path)

@@ -55,14 +55,15 @@ def write_partitioned_clustered(df: DataFrame, path: str, ts: str, cluster_by: s
                                 date_column: str = "dropoff_date", spread_by: str | None = None) -> DataFrame:
     """Replace the table at ``path``, partitioned by ``DATE(ts)`` and sorted by ``cluster_by`` inside.
 
-    Rows are range-partitioned on (date, cluster column, ``spread_by``) so each
-    task writes a contiguous slice: a date's files are few and each is ordered
-    by the cluster column, while a date or vendor holding a large share of the
-    rows is still split across tasks by the third key. NULL dates get a
-    partition of their own.
+    Rows are range-partitioned on (date, cluster column, ``spread_by``, row
+    sequence) so each task writes a contiguous slice: a date's files are few
+    and each is ordered by the cluster column. The row sequence (taken right
+    above the scan) is the last range key, so even a large group of identical
+    rows, or a date and vendor holding a third of the table, is split across
+    tasks. NULL dates get a partition of their own.
     """
-    dated = df.withColumn(date_column, F.col(ts).cast("date"))
-    keys = [date_column, cluster_by] + ([spread_by] if spread_by else [])
-    laid_out = dated.repartitionByRange(*keys).sortWithinPartitions(date_column, cluster_by)
+    dated = df.withColumns({date_column: F.col(ts).cast("date"), "_seq": F.monotonically_increasing_id()})
+    keys = [date_column, cluster_by] + ([spread_by] if spread_by else []) + ["_seq"]
+    laid_out = dated.repartitionByRange(*keys).sortWithinPartitions(date_column, cluster_by).drop("_seq")
     laid_out.write.mode("overwrite").partitionBy(date_column).parquet(path)
     return df.sparkSession.read.parquet(path)
