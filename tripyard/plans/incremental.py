@@ -42,7 +42,9 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
 
     Rerunning the same batch changes nothing.
     """
+    shared_dir(spark)
     batch = batch.select(*FACT_COLUMNS).withColumn(PARTITION, month_of(F.col("pickup_datetime")))
+    batch = batch.checkpoint(eager=True)
     months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
     if not months:
         return build.read_fact(spark, path)
@@ -113,9 +115,11 @@ def monthly_cycle(spark: SparkSession, landing_tables: dict[str, landing.Landing
     for month in sorted(month_batches):
         for service, rows in month_batches[month].items():
             landing_tables[service].append(landing.backfill_rows(landing.stamp_batch(rows, service)))
+        mark = high_water_mark(build.read_fact(spark, fact_path), "pickup_datetime") \
+            if fact_exists(spark, fact_path) else None
         clean = clean_trips_from(
-            landing_tables["green"].read().drop("unique_row_id"),
-            landing_tables["yellow"].read().drop("unique_row_id"),
+            landing_tables["green"].read_since(mark).drop("unique_row_id"),
+            landing_tables["yellow"].read_since(mark).drop("unique_row_id"),
             payment_types,
         )
         fact = run_fact(spark, clean, zones_dim, fact_path)

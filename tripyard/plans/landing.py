@@ -82,6 +82,18 @@ class LandingTable:
         """The landing rows with the landing columns (the partition column is storage only)."""
         return self._read_all().select(*landing_columns(self.service))
 
+    def read_since(self, mark) -> DataFrame:
+        """Landing rows that may hold pick-ups after ``mark``: the partitions from its month on.
+
+        Rows picked up after ``mark`` sit in the month of their pick-up, so
+        earlier months are skipped by partition pruning. All rows when ``mark``
+        is None.
+        """
+        if mark is None:
+            return self.read()
+        first = F.lit(mark.strftime("%Y-%m"))
+        return self._read_all().where(F.col(PARTITION) >= first).select(*landing_columns(self.service))
+
     def _read_all(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
