@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions import month_of
-from tripyard.plans import analyses, build, incremental, landing, layouts, quality, staging, warehouse
+from tripyard.plans import analyses, build, incremental, landing, layouts, marts, quality, staging, warehouse
 from tripyard.schemas import FACT_CONTRACT, landing_columns
 from tripyard.session import run_dir
 from tripyard.sources import delivered
@@ -398,3 +398,16 @@ def ingest_then_refresh(spark: SparkSession, root: str, first_through: str = "20
     if mart is None:
         mart = warehouse.monthly_zone_revenue(build.read_fact(spark, fact_path))
     return mart
+
+
+# ---- further marts ------------------------------------------------------------------------------
+
+
+def zone_pair_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, distance and revenue per pick-up and drop-off zone, month and service."""
+    return marts.zone_pair_monthly_trips(fact_trips(spark, root))
+
+
+def fhv_monthly_base_trips(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips and shared rides per pick-up month and normalized dispatching base."""
+    return marts.fhv_monthly_base_trips(stage_fhv(spark, root))

@@ -8,6 +8,7 @@ those as common table expressions so each query is one statement.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -42,6 +43,15 @@ _DEPENDS = {
     "green_monthly_file_ingest": ["delivered_lines", "green_csv_rows"],
     "insert_only_merge": ["row_fingerprint"],
     "high_water_filter": ["fact_trips"],
+    "check_suite": ["fact_trips", "dim_zones", "dim_vendors", "monthly_zone_revenue"],
+    "fact_early": ["early_green_trips", "early_yellow_trips"],
+    "zone_pair_monthly_trips": ["fact_trips"],
+    "fact_incremental_build": ["fact_early", "fact_trips"],
+}
+
+# Named variants: another statement with some raw tables read from other named steps.
+_VARIANTS = {
+    "fact_early": ("fact_trips", {"green_trips": "early_green_trips", "yellow_trips": "early_yellow_trips"}),
 }
 
 
@@ -51,13 +61,25 @@ def available() -> list[str]:
 
 
 def _text(name: str) -> str:
+    if name in _VARIANTS:
+        base, tables = _VARIANTS[name]
+        text = reference_sql(base)
+        for raw, step in tables.items():
+            text = re.sub(rf"\b{raw}\b", step, text)
+        return text
     lines = (_HERE / f"{name}.sql").read_text().splitlines()
     return "\n".join(line for line in lines if not line.startswith("--")).strip().rstrip(";")
 
 
 def _needs(name: str, seen: list[str]) -> list[str]:
     for dep in _DEPENDS.get(name, []):
-        _needs(dep, seen)
+        if dep not in _VARIANTS:
+            _needs(dep, seen)
+        else:
+            for inner in _DEPENDS.get(dep, []):
+                _needs(inner, seen)
+                if inner not in seen:
+                    seen.append(inner)
         if dep not in seen:
             seen.append(dep)
     return seen
