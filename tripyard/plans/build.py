@@ -61,7 +61,10 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> DataFrame
     """
     quality.require_contract(fact, FACT_CONTRACT)
     partitioned = fact.withColumn(FACT_PARTITION, month_of(F.col("pickup_datetime")))
-    partitioned.write.mode(mode).partitionBy(FACT_PARTITION).parquet(path)
+    writer = partitioned.write.mode(mode).partitionBy(FACT_PARTITION)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "static")
+    writer.parquet(path)
     return read_fact(fact.sparkSession, path)
 
 

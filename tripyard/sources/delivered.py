@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators import checked_broadcast
 from tripyard.schemas import RAW_BY_SERVICE
 
 _FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
@@ -62,7 +61,8 @@ def number_lines(raw: DataFrame, prefix: str) -> DataFrame:
 
     Line numbers are exact even when one file is split across tasks: each
     split's lines are counted, the counts of the file's earlier splits are
-    summed (a small table with one row per split), and every line adds its
+    summed (a small table with one row per split, which adaptive execution
+    broadcasts once its measured size is known), and every line adds its
     position inside its split. The position comes from
     ``monotonically_increasing_id`` taken right above the scan, where a split's
     lines are consecutive and in file order.
@@ -75,7 +75,7 @@ def number_lines(raw: DataFrame, prefix: str) -> DataFrame:
         Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = splits.withColumn("_before", F.coalesce(before, F.lit(0)))
-    numbered = raw.join(checked_broadcast(splits), ["_file", "_start"])
+    numbered = raw.join(splits, ["_file", "_start"])
     rel = F.regexp_replace(
         F.when(F.startswith(F.col("_file"), F.lit(prefix)), F.substring(F.col("_file"), len(prefix) + 1, 1 << 20))
         .otherwise(F.col("_file")),
@@ -195,7 +195,7 @@ class InvalidFile(ValueError):
 def valid_rows(lines: DataFrame, service: str, validation: DataFrame | None = None) -> DataFrame:
     """Data rows of the service's valid files only: ``path``, ``filename``, then the raw columns."""
     validation = validation if validation is not None else validate_files(lines)
-    ok = checked_broadcast(validation.where(F.col("valid")).select("path"), 1_000_000)
+    ok = validation.where(F.col("valid")).select("path")
     parsed = parse_lines(lines, service).where(F.col("line_no") > 1)
     kept = parsed.join(ok, "path", "left_semi")
     cols = RAW_BY_SERVICE[service].fieldNames()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -65,5 +65,5 @@ def write_partitioned_clustered(df: DataFrame, path: str, ts: str, cluster_by: s
     dated = df.withColumns({date_column: F.col(ts).cast("date"), "_seq": F.monotonically_increasing_id()})
     keys = [date_column, cluster_by] + ([spread_by] if spread_by else []) + ["_seq"]
     laid_out = dated.repartitionByRange(*keys).sortWithinPartitions(date_column, cluster_by).drop("_seq")
-    laid_out.write.mode("overwrite").partitionBy(date_column).parquet(path)
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(date_column).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -34,7 +34,7 @@ def csv_batch_merger(table: landing.LandingTable, service: str, prefix: str):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         lines = delivered.number_lines(batch, prefix).checkpoint(eager=True)
-        report = delivered.validate_files(lines)
+        report = delivered.validate_files(lines).checkpoint(eager=True)
         for row in report.where(~F.col("valid")).collect():
             log.warning("batch %d: rejected %s, first bad line %s", batch_id, row["path"], row["first_bad_line"])
         rows = delivered.valid_rows(lines, service, report)
