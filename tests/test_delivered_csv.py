@@ -126,3 +126,16 @@ def test_validation_matches_table(spark, sf001):
     report = delivered.validate_files(read_table(spark, sf001, "trip_csv_lines"))
     assert report.where(F.col("valid")).count() >= 1
     assert report.where(~F.col("valid") & F.col("first_bad_line").isNull()).count() == 0
+
+
+def test_ingest_month_from_files_twice(spark):
+    root = tempfile.mkdtemp(prefix="tripyard-month-")
+    _write(root, "d1/yellow_tripdata_2019-05.csv", [HEADER, GOOD, GOOD], compress=True)
+    _write(root, "d2/yellow_tripdata_2019-05.csv", [HEADER, GOOD.replace("74", "12")], compress=False)
+    _write(root, "d2/yellow_tripdata_2019-06.csv", [HEADER, GOOD.replace("74", "13")], compress=False)
+    table = landing.LandingTable(spark, run_dir(spark, "month"), "yellow")
+    for _ in range(2):
+        report = landing.ingest_month(spark, root, "yellow", 2019, 5, table)
+        assert report.count() == 2
+    got = table.read()
+    assert got.count() == 3 and {r[0] for r in got.select("filename").distinct().collect()} == {"yellow_tripdata_2019-05.csv"}

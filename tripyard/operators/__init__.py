@@ -9,7 +9,14 @@ from tripyard.operators.aggregates import (
     group_sum,
     mean_as_double,
 )
-from tripyard.operators.filters import dev_window, filter_between, filter_calendar, filter_not_null, filter_time_range
+from tripyard.operators.filters import (
+    dev_window,
+    filter_between,
+    filter_calendar,
+    filter_compare,
+    filter_not_null,
+    filter_time_range,
+)
 from tripyard.operators.joins import checked_broadcast, join_inner_lookup, join_left_default, join_zone_roles
 from tripyard.operators.setops import union_all
 from tripyard.operators.topk import top_k
@@ -24,6 +31,7 @@ __all__ = [
     "distinct_rows",
     "filter_between",
     "filter_calendar",
+    "filter_compare",
     "filter_not_null",
     "filter_time_range",
     "group_max",

@@ -23,6 +23,14 @@ def filter_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
+def filter_compare(df: DataFrame, *conditions: F.Column) -> DataFrame:
+    """Rows meeting every condition (``=``, ``<``, ``<=`` tests on numbers, strings or times)."""
+    cond = F.lit(True)
+    for c in conditions:
+        cond = cond & c
+    return df.where(cond)
+
+
 def filter_time_range(df: DataFrame, ts: str, start, end) -> DataFrame:
     """Half-open range ``[start, end)``; NULL times drop out."""
     return df.where((F.col(ts) >= _ts(start)) & (F.col(ts) < _ts(end)))

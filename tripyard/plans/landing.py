@@ -163,6 +163,18 @@ def ingest_delivered(spark: SparkSession, lines: DataFrame, service: str, landin
     return report
 
 
+def ingest_month(spark: SparkSession, root: str, service: str, year: int, month: int,
+                 landing: LandingTable) -> DataFrame:
+    """Ingest one service-month's delivered files (every delivery folder, plain or gzip) from ``root``.
+
+    The files are picked by name, validated whole, stamped and merged
+    insert-only; a rerun adds nothing. Returns the per-file validation report.
+    """
+    name = f"{service}_tripdata_{year:04d}-{month:02d}.csv*"
+    lines = delivered.read_delivered_lines(spark, root, name).checkpoint(eager=True)
+    return ingest_delivered(spark, lines, service, landing)
+
+
 def load_month_date(filename: str) -> dt.date:
     """First day of the month in a monthly file name."""
     stem = filename.rsplit("_", 1)[-1].split(".")[0]

@@ -67,3 +67,8 @@ def write_partitioned_clustered(df: DataFrame, path: str, ts: str, cluster_by: s
     laid_out = dated.repartitionByRange(*keys).sortWithinPartitions(date_column, cluster_by).drop("_seq")
     laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(date_column).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def reload_staging(df: DataFrame, path: str) -> DataFrame:
+    """Replace a staging table with the current batch only, and return it read back."""
+    return materialize_table(df, path)
