@@ -13,8 +13,6 @@ reads the months present in the batch instead of the whole history.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -173,10 +171,3 @@ def ingest_month(spark: SparkSession, root: str, service: str, year: int, month:
     name = f"{service}_tripdata_{year:04d}-{month:02d}.csv*"
     lines = delivered.read_delivered_lines(spark, root, name).checkpoint(eager=True)
     return ingest_delivered(spark, lines, service, landing)
-
-
-def load_month_date(filename: str) -> dt.date:
-    """First day of the month in a monthly file name."""
-    stem = filename.rsplit("_", 1)[-1].split(".")[0]
-    year, month = stem.split("-")
-    return dt.date(int(year), int(month), 1)
