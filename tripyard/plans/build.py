@@ -10,6 +10,7 @@ and read back, so every later step starts from stored files.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,21 +92,28 @@ def build_warehouse(spark: SparkSession, raw: RawFeeds, out_dir: str, window: tu
     """
     t: dict[str, DataFrame] = {}
 
-    def store(name: str, df: DataFrame) -> DataFrame:
-        t[name] = materialize_table(df, f"{out_dir}/{name}")
-        return t[name]
-
-    green = store("stage_green", staging.stage_green(raw.green, window))
-    yellow = store("stage_yellow", staging.stage_yellow(raw.yellow, window))
+    def store(steps: dict[str, DataFrame]) -> None:
+        """Write independent models as concurrent Spark jobs and keep them read back."""
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            futures = {n: pool.submit(materialize_table, df, f"{out_dir}/{n}") for n, df in steps.items()}
+            for name, future in futures.items():
+                t[name] = future.result()
+
+    first = {
+        "stage_green": staging.stage_green(raw.green, window),
+        "stage_yellow": staging.stage_yellow(raw.yellow, window),
+        "dim_zones": warehouse.dim_zones(raw.zones),
+    }
     if raw.fhv is not None:
-        store("stage_fhv", staging.stage_fhv(raw.fhv))
-    unioned = store("trips_unioned", warehouse.trips_unioned(green, yellow))
-    clean = store("trips_clean", warehouse.trips_clean(unioned, raw.payment_types))
-    zones = store("dim_zones", warehouse.dim_zones(raw.zones))
-    fact = warehouse.fact_trips(clean, zones)
-    t["fact_trips"] = write_fact(fact, f"{out_dir}/fact_trips")
-    store("dim_vendors", warehouse.dim_vendors(t["fact_trips"]))
-    store("monthly_zone_revenue", warehouse.monthly_zone_revenue(t["fact_trips"]))
+        first["stage_fhv"] = staging.stage_fhv(raw.fhv)
+    store(first)
+    store({"trips_unioned": warehouse.trips_unioned(t["stage_green"], t["stage_yellow"])})
+    store({"trips_clean": warehouse.trips_clean(t["trips_unioned"], raw.payment_types)})
+    t["fact_trips"] = write_fact(warehouse.fact_trips(t["trips_clean"], t["dim_zones"]), f"{out_dir}/fact_trips")
+    store({
+        "dim_vendors": warehouse.dim_vendors(t["fact_trips"]),
+        "monthly_zone_revenue": warehouse.monthly_zone_revenue(t["fact_trips"]),
+    })
     result = BuildResult(tables=t)
     if run_tests:
         tables = dict(t, payment_types=raw.payment_types)

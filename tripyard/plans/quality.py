@@ -2,13 +2,14 @@
 
 Each single test returns its violations as a DataFrame; an empty result is a
 pass. ``check_suite`` runs all declared rules and returns one row per rule
-with its failure count. The rules of one kind on one table share a scan: all
-not-null and accepted-values rules of a table are one conditional aggregate,
-and Catalyst prunes every scan to the columns the rules read.
+with its failure count. All not-null and accepted-values rules of a table
+share one scan as a conditional aggregate, Catalyst prunes every scan to the
+columns the rules read, and the rules' aggregates run as concurrent jobs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,7 @@ _REPORT = T.StructType(
         T.StructField("test", T.StringType()),
         T.StructField("columns", T.StringType()),
         T.StructField("failures", T.LongType()),
+        T.StructField("status", T.StringType()),
     ]
 )
 
@@ -121,9 +123,9 @@ def _row_rules_agg(df: DataFrame, rules: list[tuple[int, Rule]]) -> DataFrame:
     return wide.selectExpr(f"stack({len(rules)}, {stack}) as (idx, failures)")
 
 
-def check_suite(spark: SparkSession, tables: dict[str, DataFrame], rules: list[Rule] | None = None) -> DataFrame:
-    """One row per rule: table_name, test, columns, failures and status ('pass' or 'fail')."""
-    rules = rules or warehouse_rules()
+def _rule_parts(tables: dict[str, DataFrame], rules: list[Rule]) -> list[DataFrame]:
+    """Small aggregates yielding (idx, failures): one per unique, combination or relationship rule,
+    and one per table for all of its not-null and accepted-values rules."""
     parts: list[DataFrame] = []
     by_table: dict[str, list[tuple[int, Rule]]] = {}
     for idx, rule in enumerate(rules):
@@ -143,21 +145,27 @@ def check_suite(spark: SparkSession, tables: dict[str, DataFrame], rules: list[R
         parts.append(count.select(F.lit(idx).alias("idx"), F.col("failures").cast("bigint")))
     for table, table_rules in by_table.items():
         parts.append(_row_rules_agg(tables[table], table_rules))
-    failures = parts[0]
-    for p in parts[1:]:
-        failures = failures.unionByName(p)
-    meta = spark.createDataFrame(
-        [(i, r.table, r.test, ",".join(r.columns)) for i, r in enumerate(rules)],
-        "idx int, table_name string, test string, columns string",
-    )
-    report = F.broadcast(meta).join(failures, "idx", "left").orderBy("idx")
-    return report.select(
-        "table_name",
-        "test",
-        "columns",
-        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
-        F.when(F.coalesce(F.col("failures"), F.lit(0)) > 0, "fail").otherwise("pass").alias("status"),
-    )
+    return parts
+
+
+def check_suite(spark: SparkSession, tables: dict[str, DataFrame], rules: list[Rule] | None = None,
+                parallelism: int = 8) -> DataFrame:
+    """One row per rule: table_name, test, columns, failures and status ('pass' or 'fail').
+
+    The rules' aggregates run as concurrent Spark jobs; each returns at most a
+    few rows, so the report (one row per declared rule) is assembled on the
+    driver.
+    """
+    rules = rules or warehouse_rules()
+    parts = _rule_parts(tables, rules)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(parts)))) as pool:
+        futures = [pool.submit(p.collect) for p in parts]
+        failures = {r["idx"]: r["failures"] for f in futures for r in f.result()}
+    rows = []
+    for idx, rule in enumerate(rules):
+        n = int(failures.get(idx) or 0)
+        rows.append((rule.table, rule.test, ",".join(rule.columns), n, "fail" if n > 0 else "pass"))
+    return spark.createDataFrame(rows, _REPORT)
 
 
 class DataTestFailure(RuntimeError):
