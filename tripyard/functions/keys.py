@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Text that stands for NULL inside the surrogate key, so existing trip ids keep their values.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 

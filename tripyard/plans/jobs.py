@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions import month_of
+from tripyard.operators.merges import high_water_filter as keep_later
+from tripyard.operators.merges import high_water_mark
 from tripyard.plans import analyses, build, incremental, landing, layouts, marts, quality, staging, warehouse
 from tripyard.schemas import FACT_CONTRACT
 from tripyard.session import run_dir
 from tripyard.sources import delivered
-from tripyard.sources.tables import read_table
+from tripyard.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -339,8 +341,7 @@ def vendors_in_range(spark: SparkSession, root: str, lo: dt.datetime = dt.dateti
 
 
 def warehouse_table_layouts(spark: SparkSession, root: str) -> DataFrame:
-    from tripyard.sources.tables import table_path
-
+    """An external table over the yellow trip files, a stored copy and a laid-out copy, with counts of each."""
     return layouts.warehouse_table_layouts(spark, table_path(root, "yellow_trips"), run_dir(spark, "layouts"))
 
 
@@ -349,8 +350,6 @@ def warehouse_table_layouts(spark: SparkSession, root: str) -> DataFrame:
 
 def high_water_filter(spark: SparkSession, root: str, target_before: dt.datetime = dt.datetime(2020, 1, 1)) -> DataFrame:
     """Clean trips later than the latest pick-up of a fact holding the trips before ``target_before``."""
-    from tripyard.operators.merges import high_water_filter as keep_later, high_water_mark
-
     fact = stored_fact(spark, root, "high-water")
     target = fact.where(F.col("pickup_datetime") < F.lit(target_before.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
     return keep_later(trips_clean(spark, root), "pickup_datetime", high_water_mark(target, "pickup_datetime"))
