@@ -86,3 +86,21 @@ def test_append_new_columns_reads_null_for_old_rows(spark):
     assert out.columns[-2:] == ["trip_duration_minutes", "payment_type_description"]
     got = sorted((r["pickup_datetime"].year, r["payment_type_description"]) for r in out.collect())
     assert got == [(2019, None), (2020, "Credit card")]
+
+
+def test_batch_without_matching_keys_only_adds_files(spark):
+    import os
+
+    zones_dim = warehouse.dim_zones(zones(spark))
+    path = run_dir(spark, "append-only") + "/fact"
+    incremental.run_fact(spark, _clean(spark, [_minute("10:00:00")]), zones_dim, path)
+    local = path[len("file:"):] if path.startswith("file:") else path
+
+    def files():
+        return {os.path.join(r, f) for r, _, fs in os.walk(local) for f in fs if f.endswith(".parquet")}
+
+    before = files()
+    incremental.run_fact(spark, _clean(spark, [_minute("10:00:00"), _minute("11:00:00")]), zones_dim, path)
+    after = files()
+    assert before < after
+    assert build.read_fact(spark, path).count() == 2

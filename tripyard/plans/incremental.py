@@ -4,9 +4,9 @@ An incremental run takes the clean trips picked up strictly after the fact's
 latest pick-up (one scalar, passed to the scan as a literal) and merges them
 into the fact on ``trip_id``. The fact is partitioned by pick-up month and
 ``trip_id`` hashes the pick-up time, so a key never changes partition: the
-merge reads and rewrites only the months the batch touches, via a dynamic
+merge rewrites only the months where batch keys already exist, via a dynamic
 partition overwrite from a staged copy (a table is never overwritten while it
-is being read).
+is being read), and appends the other rows.
 
 The high-water mark is strict and shared by both services, so late rows,
 rows at exactly the mark and everything after a far-future pick-up are not
@@ -38,9 +38,13 @@ def fact_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Merge fact rows into the stored fact on ``trip_id``; only touched months are rewritten.
+    """Merge fact rows into the stored fact on ``trip_id``: matching keys are replaced, the rest inserted.
 
-    Rerunning the same batch changes nothing.
+    Only months where a batch key already exists are rewritten (from a staged
+    copy, by dynamic partition overwrite); batch rows of every other month are
+    appended. An incremental batch after the high-water mark normally matches
+    no stored key, so the merge writes only new files. Rerunning the same batch
+    changes nothing.
     """
     shared_dir(spark)
     batch = batch.select(*FACT_COLUMNS).withColumn(PARTITION, month_of(F.col("pickup_datetime")))
@@ -48,22 +52,34 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
     if not months:
         return build.read_fact(spark, path)
-    known = [m for m in months if m is not None]
-    touched = F.col(PARTITION).isin(known) if known else F.lit(False)
-    if None in months:
-        touched = touched | F.col(PARTITION).isNull()
-    current = build.read_stored_fact(spark, path).where(touched)
-    merged = merge_upsert(current.select(*FACT_COLUMNS, PARTITION), batch, "trip_id")
-    staged = f"{shared_dir(spark).rstrip('/')}/tripyard-upsert-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staged)
-    (
-        spark.read.schema(build.FACT_STORED).parquet(staged).select(*FACT_COLUMNS, PARTITION)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION).parquet(path)
-    )
+    stored = build.read_stored_fact(spark, path).where(_in_months(months))
+    keys = batch.select(F.col("trip_id").alias("_bk"))
+    matched = stored.join(keys, F.col("trip_id") == F.col("_bk"), "left_semi")
+    rewrite = [r[0] for r in matched.select(PARTITION).distinct().collect()]
+    if rewrite:
+        in_rewrite = _in_months(rewrite)
+        merged = merge_upsert(stored.where(in_rewrite), batch.where(in_rewrite), "trip_id")
+        staged = f"{shared_dir(spark).rstrip('/')}/tripyard-upsert-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staged)
+        (
+            spark.read.schema(build.FACT_STORED).parquet(staged).select(*FACT_COLUMNS, PARTITION)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION).parquet(path)
+        )
+        batch = batch.where(~in_rewrite)
+    batch.write.mode("append").partitionBy(PARTITION).parquet(path)
     return build.read_fact(spark, path)
 
 
+def _in_months(months: list) -> F.Column:
+    """Rows of the given partition months (a short list; None stands for the NULL month)."""
+    present = [m for m in months if m is not None]
+    cond = F.col(PARTITION).isin(present) if present else F.lit(False)
+    if None in months:
+        cond = cond | F.col(PARTITION).isNull()
+    return cond
+
+
 def run_fact(spark: SparkSession, clean: DataFrame, zones_dim: DataFrame, path: str,
              full_refresh: bool = False) -> DataFrame:
     """One run of the incremental fact: a full build the first time (or on refresh), else a merge."""
