@@ -136,3 +136,14 @@ def test_mart_counts_add_up_to_fact(spark, sf0001):
     fact = jobs.fact_trips(spark, sf0001)
     mart = warehouse.monthly_zone_revenue(fact)
     assert mart.agg(F.sum("total_monthly_trips")).first()[0] == fact.count()
+
+
+def test_build_without_stored_staging_gives_same_mart(spark, sf0001):
+    from tripyard.plans import build, jobs
+    from tripyard.session import run_dir
+
+    raw = jobs.raw_feeds(spark, sf0001)
+    lean = build.build_warehouse(spark, raw, run_dir(spark, "lean"), run_tests=False, store_staging=False)
+    assert not lean.tables["trips_unioned"].inputFiles()[0].endswith("trips_unioned")
+    full = jobs.monthly_zone_revenue(spark, sf0001)
+    assert sorted(map(tuple, lean.mart.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)

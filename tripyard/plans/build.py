@@ -83,17 +83,26 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, raw: RawFeeds, out_dir: str, window: tuple | None = None,
-                    run_tests: bool = True, fail_on_test_failure: bool = False) -> BuildResult:
+                    run_tests: bool = True, fail_on_test_failure: bool = False,
+                    store_staging: bool = True) -> BuildResult:
     """Build, store and test the star schema below ``out_dir``.
 
     ``window`` is the optional development window on pick-up times. With
     ``fail_on_test_failure`` a failing data test raises ``DataTestFailure``
     after everything is written; otherwise the failures are in the result.
+    With ``store_staging=False`` the staged feeds and their union stay views
+    (nothing written), which saves two full copies of the trips on large runs;
+    the clean trips, dimensions, fact and mart are always stored.
     """
     t: dict[str, DataFrame] = {}
+    lazy = {"stage_green", "stage_yellow", "stage_fhv", "trips_unioned"} if not store_staging else set()
 
     def store(steps: dict[str, DataFrame]) -> None:
         """Write independent models as concurrent Spark jobs and keep them read back."""
+        for name in [n for n in steps if n in lazy]:
+            t[name] = steps.pop(name)
+        if not steps:
+            return
         with ThreadPoolExecutor(max_workers=len(steps)) as pool:
             futures = {n: pool.submit(materialize_table, df, f"{out_dir}/{n}") for n, df in steps.items()}
             for name, future in futures.items():
