@@ -46,8 +46,10 @@ def month_of(ts: Column) -> Column:
 
 
 def year_of(d: Column) -> Column:
+    """Calendar year of a date."""
     return F.year(d)
 
 
 def month_number(d: Column) -> Column:
+    """Month number (1 to 12) of a date."""
     return F.month(d)

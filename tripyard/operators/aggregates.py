@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
+    """``COUNT(*)`` of a frame as one row."""
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
@@ -26,6 +27,7 @@ def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def group_max(df: DataFrame, key: Column, value: str, name: str) -> DataFrame:
+    """Largest ``value`` per computed key."""
     return df.groupBy(key).agg(F.max(value).alias(name))
 
 

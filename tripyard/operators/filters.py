@@ -20,6 +20,7 @@ def _ts(value) -> F.Column:
 
 
 def filter_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is not NULL."""
     return df.where(F.col(column).isNotNull())
 
 

@@ -111,10 +111,12 @@ def zero_fare_trips(trips: DataFrame) -> DataFrame:
 
 def approx_distinct_pickup_locations(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL pick-up location texts."""
-    return trips.agg(F.approx_count_distinct(F.col("PULocationID").cast("string"), rsd).cast("double").alias("estimate"))
+    estimate = F.approx_count_distinct(F.col("PULocationID").cast("string"), rsd)
+    return trips.agg(estimate.cast("double").alias("estimate"))
 
 
 def mart_row_count(mart: DataFrame) -> DataFrame:
+    """Number of rows of the mart, as one row ``n``."""
     return mart.agg(F.count(F.lit(1)).alias("n"))
 
 

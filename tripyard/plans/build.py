@@ -41,6 +41,7 @@ class RawFeeds:
 
 @dataclass
 class BuildResult:
+    """The stored tables of a build, the data-test report and the failed rules."""
     tables: dict[str, DataFrame]
     report: DataFrame | None = None
     failed: list[tuple] = field(default_factory=list)

@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 
 
 def fact_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a fact is stored at ``path``."""
     return path_exists(spark, path)
 
 
@@ -92,6 +93,7 @@ def run_fact(spark: SparkSession, clean: DataFrame, zones_dim: DataFrame, path:
 
 
 def clean_trips_from(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Clean trips from raw (or landing) green and yellow rows."""
     return warehouse.trips_clean(
         warehouse.trips_unioned(staging.stage_green(green_raw), staging.stage_yellow(yellow_raw)), payment_types
     )

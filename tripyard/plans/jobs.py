@@ -35,6 +35,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def raw_feeds(spark: SparkSession, root: str) -> build.RawFeeds:
+    """The raw green, yellow and for-hire feeds and the two lookups below a data root."""
     return build.RawFeeds(
         green=_t(spark, root, "green_trips"),
         yellow=_t(spark, root, "yellow_trips"),
@@ -49,49 +50,60 @@ def raw_feeds(spark: SparkSession, root: str) -> build.RawFeeds:
 
 def short_trips(spark: SparkSession, root: str, start=NOVEMBER_2020[0], end=NOVEMBER_2020[1],
                 miles: float = 1.0) -> DataFrame:
+    """Green trips of a period (November 2020) with distance at most ``miles``."""
     return analyses.short_trips(_t(spark, root, "green_trips"), start, end, miles)
 
 
 def longest_trip_day(spark: SparkSession, root: str, cap: float = 100.0) -> DataFrame:
+    """The pick-up day of the longest green trip below ``cap`` miles, and that distance."""
     return analyses.longest_trip_day(_t(spark, root, "green_trips"), cap)
 
 
 def daily_max_distance(spark: SparkSession, root: str, cap: float = 100.0) -> DataFrame:
+    """Longest green trip below ``cap`` miles per pick-up day."""
     return analyses.daily_max_distance(_t(spark, root, "green_trips"), cap)
 
 
 def top_pickup_zone(spark: SparkSession, root: str, day: dt.date = dt.date(2020, 11, 18)) -> DataFrame:
+    """The pick-up zone name with the largest exact total amount on ``day``."""
     return analyses.top_pickup_zone(_t(spark, root, "green_trips"), _t(spark, root, "taxi_zones"), day)
 
 
 def daily_zone_total_amount(spark: SparkSession, root: str, day: dt.date = dt.date(2020, 11, 18)) -> DataFrame:
+    """Exact total amount and trip count per pick-up zone name on ``day``."""
     return analyses.daily_zone_total_amount(_t(spark, root, "green_trips"), _t(spark, root, "taxi_zones"), day)
 
 
 def largest_tip_dropoff(spark: SparkSession, root: str, pickup_location: int = 74,
                         start=NOVEMBER_2020[0], end=NOVEMBER_2020[1]) -> DataFrame:
+    """Drop-off zone and tip of the best-tipped trip from the zone named like ``pickup_location``."""
     return analyses.largest_tip_dropoff(
         _t(spark, root, "green_trips"), _t(spark, root, "taxi_zones"), pickup_location, start, end
     )
 
 
 def loaded_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per monthly file of the yellow and green feeds, with service, year and month."""
     return analyses.loaded_row_counts(_t(spark, root, "yellow_trips"), _t(spark, root, "green_trips"))
 
 
 def zero_fare_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow trips with a fare of exactly zero."""
     return analyses.zero_fare_trips(_t(spark, root, "yellow_trips"))
 
 
 def approx_distinct_pickup_locations(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct yellow pick-up locations."""
     return analyses.approx_distinct_pickup_locations(_t(spark, root, "yellow_trips"), rsd)
 
 
 def fhv_row_count(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
+    """For-hire trips picked up in ``year``: all rows and rows with a dispatching base."""
     return analyses.fhv_row_count(_t(spark, root, "fhv_trips"), year)
 
 
 def source_freshness(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2021, 1, 1)) -> DataFrame:
+    """Pass, warn or error per raw feed by the age of its latest pick-up at ``as_of``."""
     feeds = {
         "green": (_t(spark, root, "green_trips"), "lpep_pickup_datetime"),
         "yellow": (_t(spark, root, "yellow_trips"), "tpep_pickup_datetime"),
@@ -104,34 +116,42 @@ def source_freshness(spark: SparkSession, root: str, as_of: dt.datetime = dt.dat
 
 
 def stage_green(spark: SparkSession, root: str) -> DataFrame:
+    """Staged green trips (typed, lenient rate code, trip type and payment type)."""
     return staging.stage_green(_t(spark, root, "green_trips"))
 
 
 def stage_yellow(spark: SparkSession, root: str) -> DataFrame:
+    """Staged yellow trips (strictly typed)."""
     return staging.stage_yellow(_t(spark, root, "yellow_trips"))
 
 
 def stage_fhv(spark: SparkSession, root: str) -> DataFrame:
+    """Staged for-hire trips (renamed; rows without a dispatching base dropped)."""
     return staging.stage_fhv(_t(spark, root, "fhv_trips"))
 
 
 def trips_unioned(spark: SparkSession, root: str) -> DataFrame:
+    """Staged green and yellow trips in one table with a service tag."""
     return warehouse.trips_unioned(stage_green(spark, root), stage_yellow(spark, root))
 
 
 def trips_clean(spark: SparkSession, root: str) -> DataFrame:
+    """One trip per vendor, pick-up time, pick-up zone and service, with key and payment label."""
     return warehouse.trips_clean(trips_unioned(spark, root), _t(spark, root, "payment_types"))
 
 
 def dim_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The zone dimension."""
     return warehouse.dim_zones(_t(spark, root, "taxi_zones"))
 
 
 def fact_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The trip fact (full build) with both zones and the duration in minutes."""
     return warehouse.fact_trips(trips_clean(spark, root), dim_zones(spark, root))
 
 
 def dim_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """The vendors present in the fact, with their names."""
     return warehouse.dim_vendors(fact_trips(spark, root))
 
 
@@ -141,15 +161,18 @@ def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of rows of the monthly revenue mart."""
     return analyses.mart_row_count(monthly_zone_revenue(spark, root))
 
 
 def best_zone_of_year(spark: SparkSession, root: str, service: str = "Green", year: int = 2020) -> DataFrame:
+    """The pick-up zone with the most revenue for ``service`` in ``year``, from the mart."""
     return analyses.best_zone_of_year(monthly_zone_revenue(spark, root), service, year)
 
 
 def trips_in_month(spark: SparkSession, root: str, service: str = "Green", year: int = 2019,
                    month: int = 10) -> DataFrame:
+    """Total trips of ``service`` in one month, from the mart."""
     return analyses.trips_in_month(monthly_zone_revenue(spark, root), service, year, month)
 
 
@@ -166,6 +189,7 @@ def mart_fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile(fact: DataFrame, mart: DataFrame) -> DataFrame:
+    """Fact rows and mart trip counts per service and pick-up month (NULL month kept)."""
     facts = fact.groupBy("service_type", month_of(F.col("pickup_datetime")).alias("revenue_month")).agg(
         F.count(F.lit(1)).alias("fact_trips_n")
     )
@@ -186,19 +210,23 @@ def reconcile(fact: DataFrame, mart: DataFrame) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Unioned trips without a pick-up time (the not-null data test; empty passes)."""
     return quality.check_not_null(trips_unioned(spark, root), "pickup_datetime")
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Trip ids held by more than one unioned trip before deduplication, with counts."""
     keyed = warehouse.with_trip_id(trips_unioned(spark, root))
     return quality.check_unique(keyed, "trip_id")
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Fact payment types outside 1 to 5, with row counts."""
     return quality.check_accepted_values(fact_trips(spark, root), "payment_type", [1, 2, 3, 4, 5])
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Fact pick-up and drop-off location ids with no zone, with row counts."""
     fact = stored_fact(spark, root, "relationships")
     zones = dim_zones(spark, root)
     parts = []
@@ -209,11 +237,13 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated (vendor, pick-up time, pick-up zone, service) keys of the unioned trips."""
     cols = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
     return quality.check_unique_combination(trips_unioned(spark, root), cols)
 
 
 def warehouse_build_result(spark: SparkSession, root: str, window: tuple | None = None) -> build.BuildResult:
+    """Build, store and test the warehouse under a fresh run folder; the full build result."""
     return build.build_warehouse(spark, raw_feeds(spark, root), run_dir(spark, "warehouse"), window=window)
 
 
@@ -257,6 +287,7 @@ def fact_contract_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw yellow row with its landing fingerprint."""
     return landing.stamp_batch(_t(spark, root, "yellow_trips"), "yellow")
 
 
@@ -268,14 +299,17 @@ def _backfill_from_parquet(spark: SparkSession, root: str, service: str) -> Data
 
 
 def landing_backfill_from_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow landing table loaded from the typed rows as if file by file in name order."""
     return _backfill_from_parquet(spark, root, "yellow")
 
 
 def green_landing_backfill_from_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Green landing table loaded from the typed rows as if file by file in name order."""
     return _backfill_from_parquet(spark, root, "green")
 
 
 def csv_file_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered CSV file: service, line count, whether it may load, first bad line."""
     return delivered.validate_files(_t(spark, root, "trip_csv_lines"))
 
 
@@ -300,6 +334,7 @@ def monthly_file_ingest(spark: SparkSession, root: str, path: str | None = None)
 
 
 def green_monthly_file_ingest(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Ingest one green file twice into a new landing table; the second load adds nothing."""
     return _monthly_file_ingest(spark, root, "green", path)
 
 
@@ -348,10 +383,12 @@ def warehouse_table_layouts(spark: SparkSession, root: str) -> DataFrame:
 # ---- incremental fact ---------------------------------------------------------------------------
 
 
-def high_water_filter(spark: SparkSession, root: str, target_before: dt.datetime = dt.datetime(2020, 1, 1)) -> DataFrame:
+def high_water_filter(spark: SparkSession, root: str,
+                      target_before: dt.datetime = dt.datetime(2020, 1, 1)) -> DataFrame:
     """Clean trips later than the latest pick-up of a fact holding the trips before ``target_before``."""
     fact = stored_fact(spark, root, "high-water")
-    target = fact.where(F.col("pickup_datetime") < F.lit(target_before.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+    before = F.lit(target_before.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    target = fact.where(F.col("pickup_datetime") < before)
     return keep_later(trips_clean(spark, root), "pickup_datetime", high_water_mark(target, "pickup_datetime"))
 
 

@@ -34,6 +34,7 @@ def fingerprint_columns(service: str) -> list[str]:
 
 
 def fingerprint(service: str) -> Column:
+    """The service's fingerprint column."""
     schema = RAW_BY_SERVICE[service]
     names = fingerprint_columns(service)
     return row_fingerprint([F.col(n) for n in names], [schema[n].dataType for n in names])
@@ -47,6 +48,7 @@ def stamp_batch(rows: DataFrame, service: str, filename: Column | None = None) -
 
 
 def month_of_row(service: str) -> Column:
+    """'YYYY-MM' of the pick-up, or of the drop-off when the pick-up is missing."""
     pickup, dropoff = TIME_COLUMNS[service]
     return F.date_format(F.coalesce(F.col(pickup), F.col(dropoff)).cast("date"), "yyyy-MM")
 
@@ -153,9 +155,8 @@ def ingest_delivered(spark: SparkSession, lines: DataFrame, service: str, landin
             "invalid file(s), nothing loaded: " + ", ".join(f"{r[0]} (line {r[1]})" for r in invalid)
         )
     rows = delivered.valid_rows(selected, service, report)
-    stamped = rows.withColumns(
-        {"unique_row_id": fingerprint(service), "_order": F.struct(delivered.month_key_of(F.col("path")), F.col("path"))}
-    )
+    order = F.struct(delivered.month_key_of(F.col("path")), F.col("path"))
+    stamped = rows.withColumns({"unique_row_id": fingerprint(service), "_order": order})
     firsts = first_file_rows(stamped, F.col("_order"))
     landing.append(firsts.select(*landing_columns(service)))
     return report

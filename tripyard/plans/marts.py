@@ -21,6 +21,7 @@ UNKNOWN_ZONE = "Unknown Zone"
 
 
 def zone_pair_monthly_trips(fact: DataFrame) -> DataFrame:
+    """Trips, distance and revenue per pick-up and drop-off zone name, month and service."""
     return fact.groupBy(
         fill_default(F.col("pickup_zone"), UNKNOWN_ZONE).alias("pickup_zone"),
         fill_default(F.col("dropoff_zone"), UNKNOWN_ZONE).alias("dropoff_zone"),
@@ -39,6 +40,7 @@ def normalized_base(col: F.Column) -> F.Column:
 
 
 def fhv_monthly_base_trips(staged_fhv: DataFrame) -> DataFrame:
+    """For-hire trips and shared rides per pick-up month and normalized dispatching base."""
     rows = staged_fhv.where(F.col("pickup_datetime").isNotNull())
     return rows.groupBy(
         month_of(F.col("pickup_datetime")).alias("pickup_month"),

@@ -184,6 +184,7 @@ def failed_rules(report: DataFrame) -> list[tuple]:
 
 
 def assert_suite_passes(report: DataFrame) -> None:
+    """Raise ``DataTestFailure`` if any rule of the report failed."""
     failed = failed_rules(report)
     if failed:
         raise DataTestFailure(failed)

@@ -71,6 +71,7 @@ def landing_schema(service: str) -> T.StructType:
 
 
 def landing_columns(service: str) -> list[str]:
+    """Column names of the landing table of a service."""
     return landing_schema(service).fieldNames()
 
 

@@ -150,13 +150,20 @@ def parse_lines(lines: DataFrame, service: str) -> DataFrame:
             F.transform("_tok", lambda t: t == F.lit("")).alias("_nul"),
         )
     )
-    typed = tokens.select(
+    flags = tokens.select(
         "path",
         "line_no",
         "_shape",
+        "_val",
         *[F.coalesce(F.get(F.col("_nul"), i), F.lit(True)).alias(f"_n{i}") for i in range(width)],
+    )
+    typed = flags.select(
+        "path",
+        "line_no",
+        "_shape",
+        *[f"_n{i}" for i in range(width)],
         *[
-            _convert(F.get(F.col("_val"), i), F.coalesce(F.get(F.col("_nul"), i), F.lit(True)), f.dataType).alias(f.name)
+            _convert(F.get(F.col("_val"), i), F.col(f"_n{i}"), f.dataType).alias(f.name)
             for i, f in enumerate(schema.fields)
         ],
     )

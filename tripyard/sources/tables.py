@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of raw table ``name`` below the data root."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

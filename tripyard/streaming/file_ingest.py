@@ -71,6 +71,7 @@ def start_csv_ingest(spark: SparkSession, folder: str, service: str, table: land
 
 
 def parquet_batch_merger(table: landing.LandingTable, service: str):
+    """The ``foreachBatch`` function of the Parquet stream."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         stamped = landing.stamp_batch(batch, service)
         table.append(landing.backfill_rows(stamped))
