@@ -121,9 +121,8 @@ class LandingTable:
         (a short list) select the partitions the anti join reads. The insert
         counts its rows while writing.
         """
-        self.ensure()
         dated = batch.withColumn(PARTITION, month_of_row(self.service))
-        if self._read_all().limit(1).count() == 0:
+        if not self.exists() or self._read_all().limit(1).count() == 0:
             fresh = dated
         else:
             staged = dated.checkpoint(eager=True)
@@ -132,6 +131,7 @@ class LandingTable:
         seen = Observation("landing_insert")
         counted = fresh.select(*self.schema.fieldNames()).observe(seen, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("append").partitionBy(PARTITION).parquet(self.path)
+        self.ensure()
         return int(seen.get.get("rows", 0))
 
 
