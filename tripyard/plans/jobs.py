@@ -439,6 +439,11 @@ def zone_pair_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
     return marts.zone_pair_monthly_trips(fact_trips(spark, root))
 
 
+def quarterly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue per service, year and quarter, with year-over-year growth, from the trip fact."""
+    return marts.quarterly_revenue_growth(fact_trips(spark, root))
+
+
 def fhv_monthly_base_trips(spark: SparkSession, root: str) -> DataFrame:
     """For-hire trips and shared rides per pick-up month and normalized dispatching base."""
     return marts.fhv_monthly_base_trips(stage_fhv(spark, root))

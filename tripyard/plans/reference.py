@@ -46,6 +46,7 @@ _DEPENDS = {
     "check_suite": ["fact_trips", "dim_zones", "dim_vendors", "monthly_zone_revenue"],
     "fact_early": ["early_green_trips", "early_yellow_trips"],
     "zone_pair_monthly_trips": ["fact_trips"],
+    "quarterly_revenue_growth": ["fact_trips"],
     "fact_incremental_build": ["fact_early", "fact_trips"],
 }
 
