@@ -104,3 +104,28 @@ def test_batch_without_matching_keys_only_adds_files(spark):
     after = files()
     assert before < after
     assert build.read_fact(spark, path).count() == 2
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_refreshed_marts_equal_a_full_rebuild(spark):
+    zones_dim = warehouse.dim_zones(zones(spark))
+    early = [_minute("10:00:00"), _minute("11:00:00"), {"tpep_pickup_datetime": None}]
+    late = [_minute("12:00:00"),
+            {"VendorID": "2", "tpep_pickup_datetime": ts("2019-03-02 08:00:00"),
+             "tpep_dropoff_datetime": ts("2019-03-02 08:30:00"), "total_amount": 20.0}]
+    out = run_dir(spark, "refresh")
+    path = out + "/fact"
+    incremental.run_fact(spark, _clean(spark, early), zones_dim, path)
+    vendors, mart = incremental.refresh_marts(spark, path, None, None, None, out + "/first")
+    mark = high_water_mark(build.read_fact(spark, path), "pickup_datetime")
+    incremental.run_fact(spark, _clean(spark, early + late), zones_dim, path)
+    months = incremental.touched_months(spark, path, mark)
+    assert [str(m) for m in months] == ["2019-01-01", "2019-03-01"]
+    vendors, mart = incremental.refresh_marts(spark, path, mark, vendors, mart, out + "/second")
+    fact = build.read_fact(spark, path)
+    assert _rows(vendors) == _rows(warehouse.dim_vendors(fact))
+    assert _rows(mart) == _rows(warehouse.monthly_zone_revenue(fact))
+    assert mart.where(F.col("revenue_month").isNull()).count() == 1

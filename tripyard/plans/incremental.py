@@ -16,6 +16,7 @@ treated as a first build.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 
@@ -120,13 +121,16 @@ def append_with_new_columns(spark: SparkSession, path: str, batch: DataFrame) ->
 def monthly_cycle(spark: SparkSession, landing_tables: dict[str, landing.LandingTable], month_batches: dict,
                   zones: DataFrame, payment_types: DataFrame, fact_path: str, out_dir: str,
                   run_tests: bool = True) -> DataFrame:
-    """For each new month in order: land its rows, refresh the fact incrementally, rebuild vendors and mart.
+    """For each new month in order: land its rows, refresh the fact incrementally, refresh vendors and mart.
 
     ``month_batches`` maps 'YYYY-MM' to ``{service: raw rows of that month's file}``.
     The clean trips are rebuilt from all landing rows; only those after the
     fact's mark are merged, and that bound reaches the dedup before its shuffle.
-    After the last month the data tests of the refreshed tables run; failures
-    are logged. Returns the final revenue mart.
+    The first month builds the vendor dimension and the mart from the whole
+    fact; later months recompute only the pick-up months the merge touched
+    (see ``refresh_marts``), so a cycle reads a few fact partitions, not the
+    whole fact. After the last month the data tests of the refreshed tables
+    run; failures are logged. Returns the final revenue mart.
     """
     zones_dim = warehouse.dim_zones(zones)
     mart = vendors = fact = None
@@ -141,8 +145,7 @@ def monthly_cycle(spark: SparkSession, landing_tables: dict[str, landing.Landing
             payment_types,
         )
         fact = run_fact(spark, clean, zones_dim, fact_path)
-        vendors = materialize_table(warehouse.dim_vendors(fact), f"{out_dir}/dim_vendors")
-        mart = materialize_table(warehouse.monthly_zone_revenue(fact), f"{out_dir}/monthly_zone_revenue")
+        vendors, mart = refresh_marts(spark, fact_path, mark, vendors, mart, f"{out_dir}/marts/{month}")
     if run_tests and mart is not None:
         tables = {"fact_trips": fact, "dim_vendors": vendors, "monthly_zone_revenue": mart, "dim_zones": zones_dim,
                   "payment_types": payment_types}
@@ -150,3 +153,43 @@ def monthly_cycle(spark: SparkSession, landing_tables: dict[str, landing.Landing
         for table, test, columns, n in quality.failed_rules(quality.check_suite(spark, tables, rules)):
             log.warning("data test failed after the monthly cycle: %s %s(%s): %d", table, test, columns, n)
     return mart
+
+
+def touched_months(spark: SparkSession, fact_path: str, mark) -> list:
+    """Pick-up months of the stored fact holding trips picked up strictly after ``mark``.
+
+    A merge after the mark writes only the months of its batch rows, all of
+    which lie after the mark, so these are exactly the months it changed. The
+    partition filter from the mark's month on keeps the scan to those months.
+    """
+    first = dt.date(mark.year, mark.month, 1)
+    stored = build.read_stored_fact(spark, fact_path).where(F.col(PARTITION) >= F.lit(first))
+    after = high_water_filter(stored, "pickup_datetime", mark)
+    return sorted(r[0] for r in after.select(PARTITION).distinct().collect())
+
+
+def refresh_marts(spark: SparkSession, fact_path: str, mark, vendors: DataFrame | None, mart: DataFrame | None,
+                  out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The vendor dimension and the revenue mart after a fact run, stored below ``out_dir``.
+
+    Without earlier tables (or without a mark) both are built from the whole
+    fact. Otherwise a mart row depends only on the fact rows of its revenue
+    month, which is the fact's partition month: months the run did not touch
+    keep their rows, touched months are recomputed from their partitions
+    alone. Vendors only ever appear (a merge keeps each row's vendor), so the
+    dimension is the old vendors plus those of the touched months.
+    """
+    if vendors is None or mart is None or mark is None:
+        fact = build.read_fact(spark, fact_path)
+        return (materialize_table(warehouse.dim_vendors(fact), f"{out_dir}/dim_vendors"),
+                materialize_table(warehouse.monthly_zone_revenue(fact), f"{out_dir}/monthly_zone_revenue"))
+    months = touched_months(spark, fact_path, mark)
+    if not months:
+        return vendors, mart
+    fresh = build.read_stored_fact(spark, fact_path).where(F.col(PARTITION).isin(months)).select(*FACT_COLUMNS)
+    kept = mart.where(~F.col("revenue_month").isin(months) | F.col("revenue_month").isNull())
+    new_mart = kept.unionByName(warehouse.monthly_zone_revenue(fresh))
+    new_vendors = warehouse.dim_vendors(vendors.select("vendor_id").unionByName(fresh.select("vendor_id")))
+    return (materialize_table(new_vendors, f"{out_dir}/dim_vendors"),
+            materialize_table(new_mart, f"{out_dir}/monthly_zone_revenue"))
+
