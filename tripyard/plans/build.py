@@ -63,7 +63,10 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> DataFrame
     """
     quality.require_contract(fact, FACT_CONTRACT)
     partitioned = fact.withColumn(FACT_PARTITION, month_of(F.col("pickup_datetime")))
-    writer = partitioned.write.mode(mode).partitionBy(FACT_PARTITION)
+    # Range-partitioning on (month, trip_id) gives each task a contiguous slice of one or two months, so a month
+    # is stored as (its size / partition size) files instead of one small file per task; trip_id, an MD5,
+    # spreads a busy month evenly over tasks.
+    writer = partitioned.repartitionByRange(FACT_PARTITION, "trip_id").write.mode(mode).partitionBy(FACT_PARTITION)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path)
