@@ -129,7 +129,10 @@ class LandingTable:
             months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
             fresh = merge_insert_only(self._known(months), staged)
         seen = Observation("landing_insert")
-        counted = fresh.select(*self.schema.fieldNames()).observe(seen, F.count(F.lit(1)).alias("rows"))
+        # Contiguous (month, fingerprint) slices per task: a month lands as a few large files, not one per task.
+        # The count sits above the exchange so the range sampling pass does not count rows twice.
+        laid_out = fresh.select(*self.schema.fieldNames()).repartitionByRange(PARTITION, "unique_row_id")
+        counted = laid_out.observe(seen, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("append").partitionBy(PARTITION).parquet(self.path)
         self.ensure()
         return int(seen.get.get("rows", 0))
