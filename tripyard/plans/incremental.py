@@ -62,17 +62,22 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
         in_rewrite = _in_months(rewrite)
         merged = merge_upsert(stored.where(in_rewrite), batch.where(in_rewrite), "trip_id")
         staged = f"{shared_dir(spark).rstrip('/')}/tripyard-upsert-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staged)
+        _by_month(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(staged)
         (
             spark.read.schema(build.FACT_STORED).parquet(staged).select(*FACT_COLUMNS, PARTITION)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION).parquet(path)
         )
         batch = batch.where(~in_rewrite)
-    batch.write.mode("append").partitionBy(PARTITION).parquet(path)
+    _by_month(batch).write.mode("append").partitionBy(PARTITION).parquet(path)
     return build.read_fact(spark, path)
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Rows in contiguous (month, trip_id) slices per task, so each month is written as a few files."""
+    return rows.repartitionByRange(PARTITION, "trip_id")
+
+
 def _in_months(months: list) -> F.Column:
     """Rows of the given partition months (a short list; None stands for the NULL month)."""
     present = [m for m in months if m is not None]
