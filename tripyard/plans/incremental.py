@@ -197,4 +197,3 @@ def refresh_marts(spark: SparkSession, fact_path: str, mark, vendors: DataFrame
     new_vendors = warehouse.dim_vendors(vendors.select("vendor_id").unionByName(fresh.select("vendor_id")))
     return (materialize_table(new_vendors, f"{out_dir}/dim_vendors"),
             materialize_table(new_mart, f"{out_dir}/monthly_zone_revenue"))
-
