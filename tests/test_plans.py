@@ -46,3 +46,19 @@ def test_period_filters_reach_the_scan(spark, sf0001):
 def test_top_one_is_take_ordered(spark, sf0001):
     plan = _plan(jobs.top_pickup_zone(spark, sf0001, dt.date(2020, 11, 18)))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_fact_months_are_written_as_contiguous_slices(spark, sf0001):
+    # Small data would be coalesced into one task, hiding the layout; keep every shuffle partition a task here.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        files = [f for f in jobs.stored_fact(spark, sf0001, "layout").inputFiles() if f.endswith(".parquet")]
+    finally:
+        spark.conf.set(key, before)
+    months = {f.rsplit("/", 2)[-2] for f in files}
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(months) > tasks
+    # Each task writes one contiguous range of months, so files <= months + tasks - 1 (not tasks x months).
+    assert len(files) <= len(months) + tasks - 1, (len(files), len(months))
