@@ -48,17 +48,33 @@ def test_top_one_is_take_ordered(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_fact_months_are_written_as_contiguous_slices(spark, sf0001):
-    # Small data would be coalesced into one task, hiding the layout; keep every shuffle partition a task here.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+def _stored_files(spark, make, settings=None) -> tuple[list[str], set[str]]:
+    """Parquet files of a stored table and its partition folders, with every shuffle partition kept a task."""
+    # Small data would be coalesced into one task, hiding the layout.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", **(settings or {})}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        files = [f for f in jobs.stored_fact(spark, sf0001, "layout").inputFiles() if f.endswith(".parquet")]
+        files = [f for f in make().inputFiles() if f.endswith(".parquet")]
     finally:
-        spark.conf.set(key, before)
-    months = {f.rsplit("/", 2)[-2] for f in files}
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    return files, {f.rsplit("/", 2)[-2] for f in files}
+
+
+def test_fact_months_are_written_as_contiguous_slices(spark, sf0001):
+    files, months = _stored_files(spark, lambda: jobs.stored_fact(spark, sf0001, "layout"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(months) > tasks
     # Each task writes one contiguous range of months, so files <= months + tasks - 1 (not tasks x months).
     assert len(files) <= len(months) + tasks - 1, (len(files), len(months))
+
+
+def test_landing_months_are_written_as_contiguous_slices(spark, sf0001):
+    # Small joins would be broadcast, keeping the single scan task; large data shuffles them.
+    files, months = _stored_files(spark, lambda: jobs.landing_backfill_from_parquet(spark, sf0001),
+                                  {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(months) > tasks
+    assert len(files) <= len(months) + tasks - 1, (len(files), len(months))
