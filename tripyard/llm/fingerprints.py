@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A paragraph ends at a line end; long lines are cut at the first sentence end after 200 characters.
 PARAGRAPH = r"[^\n]{200,}?[.!?](?=\s)|[^\n]+"
 _SLOTS = 8  # cells in each of the three ranges of the smallest table
-_PEELING_ROUNDS = 12
+_PEELING_ROUNDS = 6
 _DIGESTS_A_TABLE = 7
 
 
@@ -80,12 +80,20 @@ def peeled(left: Column, right: Column, slots: int = _SLOTS) -> Column:
     )
 
 
-def differing(a: Column, b: Column) -> Column:
+def sketch(text: Column) -> Column:
+    """What comparisons need of a text: its paragraph digests and their smallest table."""
+    return F.transform(F.array(digests(text)), lambda found: F.struct(
+        found.alias("digests"), table(found).alias("cells")
+    ))[0]
+
+
+def differing(left: Column, right: Column) -> Column:
     """How many paragraph digests only one of two texts has, recovered from their sketches.
 
     The smallest tables are tried first. On failure the digests are dealt to as many tables as they need, and any of
     those that still fails is made two, four and eight times as large.
     """
+    a, b = left["digests"], right["digests"]
     count = F.greatest(F.lit(1), F.ceil((F.size(a) + F.size(b)) / _DIGESTS_A_TABLE)).cast("int")
 
     def part(number: Column) -> Column:
@@ -96,15 +104,15 @@ def differing(a: Column, b: Column) -> Column:
         return F.coalesce(*tries, F.size(own(a)) + F.size(own(b)))
 
     parts = F.transform(F.sequence(F.lit(0), count - 1), part)
-    return F.coalesce(peeled(table(a), table(b)), F.aggregate(parts, F.lit(0), lambda total, n: total + n))
+    return F.coalesce(peeled(left["cells"], right["cells"]), F.aggregate(parts, F.lit(0), lambda total, n: total + n))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of paragraphs that two texts have in common, from 0 to 1; two empty texts are alike."""
-    total = F.size(a) + F.size(b)
-    return F.when(total == 0, 1.0).otherwise(1 - differing(a, b) / total)
+def likeness(left: Column, right: Column) -> Column:
+    """Share of paragraphs that two sketched texts have in common, from 0 to 1; two empty texts are alike."""
+    total = F.size(left["digests"]) + F.size(right["digests"])
+    return F.when(total == 0, 1.0).otherwise(1 - differing(left, right) / total)
 
 
-def fingerprint(found: Column) -> Column:
-    """The smallest sketch of a text as a string: equal texts have equal fingerprints."""
-    return F.array_join(F.transform(table(found), lambda cell: F.hex(cell["key"])), ".")
+def fingerprint(of: Column) -> Column:
+    """The smallest table of a sketched text as a string: equal texts have equal fingerprints."""
+    return F.array_join(F.transform(of["cells"], lambda cell: F.hex(cell["key"])), ".")

@@ -90,17 +90,17 @@ def line_dedup(spark: SparkSession, data_root: str) -> DataFrame:
 def version_fingerprints(versions: DataFrame) -> DataFrame:
     """Fingerprints of texts and their edited versions, and how alike the fingerprints are.
 
-    ``versions`` has ``doc_id, text, edited`` and ``next_text``, an unrelated text to compare with.
+    ``versions`` has ``doc_id, text, edited`` and ``next``, the sketch of an unrelated text to compare with.
     """
     found = versions.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        *[fingerprints.digests(F.col(name)).alias(f"_{name}") for name in ("text", "edited", "next_text")],
+        "doc_id", "next", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.sketch(F.col("text")).alias("own"), fingerprints.sketch(F.col("edited")).alias("changed"),
     )
     return found.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprints.fingerprint(F.col("_text")).alias("fingerprint"),
-        fingerprints.fingerprint(F.col("_edited")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("_text"), F.col("_edited")).alias("near_edited"),
-        fingerprints.likeness(F.col("_text"), F.col("_next_text")).alias("near_next"),
+        "doc_id", "n_chars", "edited_sha256", fingerprints.fingerprint(F.col("own")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"),
     )
 
 
