@@ -91,20 +91,28 @@ def differing(left: Column, right: Column) -> Column:
     """How many paragraph digests only one of two texts has, recovered from their sketches.
 
     The smallest tables are tried first. On failure the digests are dealt to as many tables as they need, and any of
-    those that still fails is made two, four and eight times as large.
+    those that still fails is made two, four and eight times as large. Pass columns that hold sketches: an expression
+    would be evaluated anew for every use.
     """
     a, b = left["digests"], right["digests"]
     count = F.greatest(F.lit(1), F.ceil((F.size(a) + F.size(b)) / _DIGESTS_A_TABLE)).cast("int")
 
-    def part(number: Column) -> Column:
-        def own(found: Column) -> Column:
-            return F.filter(found, lambda digest: F.pmod(F.shiftright(digest, 39), count) == number)
+    def own(found: Column, number: Column) -> Column:
+        return F.filter(found, lambda digest: F.pmod(F.shiftright(digest, 39), count) == number)
 
-        tries = [peeled(table(own(a), _SLOTS << k), table(own(b), _SLOTS << k), _SLOTS << k) for k in range(4)]
-        return F.coalesce(*tries, F.size(own(a)) + F.size(own(b)))
+    def count_part(part: Column) -> Column:
+        x, y = part["a"], part["b"]
+        tries = [peeled(table(x, _SLOTS << k), table(y, _SLOTS << k), _SLOTS << k) for k in range(4)]
+        return F.coalesce(*tries, F.size(x) + F.size(y))
 
-    parts = F.transform(F.sequence(F.lit(0), count - 1), part)
-    return F.coalesce(peeled(left["cells"], right["cells"]), F.aggregate(parts, F.lit(0), lambda total, n: total + n))
+    # Each part's digests are picked once, before its tables are built from them.
+    parts = F.transform(
+        F.sequence(F.lit(0), count - 1), lambda number: F.struct(own(a, number).alias("a"), own(b, number).alias("b"))
+    )
+    return F.coalesce(
+        peeled(left["cells"], right["cells"]),
+        F.aggregate(F.transform(parts, count_part), F.lit(0), lambda total, n: total + n),
+    )
 
 
 def likeness(left: Column, right: Column) -> Column:
