@@ -127,7 +127,7 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
     plan = jobs.zero_fare_trips(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<fare_amount:double>" in plan
-    assert "PushedFilters: [IsNotNull(fare_amount), EqualTo(fare_amount,0.0)]" in plan
+    assert "GreaterThanOrEqual(fare_amount,-0.0), LessThanOrEqual(fare_amount,0.0)" in plan
 
 
 def test_mart_counts_add_up_to_fact(spark, sf0001):

@@ -17,8 +17,8 @@ _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 
 def lenient_int(col: Column) -> Column:
-    """Optionally signed whole number after trimming; anything else becomes NULL."""
-    text = F.trim(col.cast("string"))
+    """Optionally signed whole number after trimming white space; anything else becomes NULL."""
+    text = F.btrim(col.cast("string"), F.lit(" \t\n\r\f\v"))
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
 
 

@@ -106,7 +106,8 @@ def loaded_row_counts(*landing: DataFrame) -> DataFrame:
 
 def zero_fare_trips(trips: DataFrame) -> DataFrame:
     """Rows with a fare of exactly zero (negative zero included); one row ``n``."""
-    return trips.where(F.col("fare_amount") == F.lit(0.0)).agg(F.count(F.lit(1)).alias("n"))
+    # A range, because file statistics tell negative zero from zero and an equality would skip such files.
+    return trips.where((F.col("fare_amount") >= F.lit(-0.0)) & (F.col("fare_amount") <= F.lit(0.0))).agg(F.count(F.lit(1)).alias("n"))
 
 
 def approx_distinct_pickup_locations(trips: DataFrame, rsd: float = 0.01) -> DataFrame:

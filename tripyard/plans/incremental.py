@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tripyard.functions import month_of
 from tripyard.operators.merges import append_new_columns, high_water_filter, high_water_mark, merge_upsert
 from tripyard.plans import build, landing, quality, staging, warehouse
-from tripyard.schemas import FACT_COLUMNS
+from tripyard.schemas import FACT_COLUMNS, FACT_CONTRACT
 from tripyard.session import shared_dir
 from tripyard.sources.writers import materialize_table, path_exists
 
@@ -46,10 +46,12 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     copy, by dynamic partition overwrite); batch rows of every other month are
     appended. An incremental batch after the high-water mark normally matches
     no stored key, so the merge writes only new files. Rerunning the same batch
-    changes nothing.
+    changes nothing. A batch whose columns differ from the fact's contract is
+    refused before anything is written.
     """
+    quality.require_contract(batch, FACT_CONTRACT)
     shared_dir(spark)
-    batch = batch.select(*FACT_COLUMNS).withColumn(PARTITION, month_of(F.col("pickup_datetime")))
+    batch = batch.withColumn(PARTITION, month_of(F.col("pickup_datetime")))
     batch = batch.checkpoint(eager=True)
     months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
     if not months:
@@ -68,7 +70,8 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION).parquet(path)
         )
-        batch = batch.where(~in_rewrite)
+        # Rows with no pick-up time have a NULL month: they are not among the rewritten months unless it is.
+        batch = batch.where(~F.coalesce(in_rewrite, F.lit(False)))
     _by_month(batch).write.mode("append").partitionBy(PARTITION).parquet(path)
     return build.read_fact(spark, path)
 

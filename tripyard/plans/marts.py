@@ -44,9 +44,11 @@ def normalized_base(col: F.Column) -> F.Column:
 
 
 def fhv_monthly_base_trips(staged_fhv: DataFrame) -> DataFrame:
-    """For-hire trips and shared rides per pick-up month and normalized dispatching base."""
-    rows = staged_fhv.where(F.col("pickup_datetime").isNotNull())
-    return rows.groupBy(
+    """For-hire trips and shared rides per pick-up month and normalized dispatching base.
+
+    Trips without a pick-up time are counted under a NULL month.
+    """
+    return staged_fhv.groupBy(
         month_of(F.col("pickup_datetime")).alias("pickup_month"),
         normalized_base(F.col("dispatching_base_num")).alias("dispatching_base"),
     ).agg(

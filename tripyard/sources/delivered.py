@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from tripyard.schemas import RAW_BY_SERVICE
 
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# Possessive quantifiers: a quoted field of any length is matched without growing the stack.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 # Accepted texts: 'YYYY-MM-DD HH:MM:SS' timestamps, optionally signed whole numbers for integers, plain or
 # scientific decimals for doubles; surrounding spaces are allowed in numbers.
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -94,7 +95,7 @@ def read_delivered_lines(spark: SparkSession, root: str, name_glob: str | None =
 
     ``name_glob`` keeps only files whose name matches the pattern.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     raw = reader.text(root).select(
@@ -106,8 +107,12 @@ def read_delivered_lines(spark: SparkSession, root: str, name_glob: str | None =
 
 
 def split_fields(line: Column) -> Column:
-    """Raw field texts of a CSV line, quotes kept (quoted commas stay inside their field)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    """Raw field texts of a CSV line, quotes kept (quoted commas stay inside their field).
+
+    One carriage return at the end belongs to the line end, not to the last field.
+    """
+    content = F.regexp_replace(line, r"\r\z", "")
+    return F.regexp_extract_all(F.concat(F.lit(","), content), F.lit(_FIELD), 1)
 
 
 def _unquote(token: Column) -> Column:

@@ -55,7 +55,7 @@ def start_csv_ingest(spark: SparkSession, folder: str, service: str, table: land
     prefix = delivered.qualified_prefix(spark, folder)
     stream = (
         spark.readStream.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"{service}_tripdata_*.csv*")
+        .option("pathGlobFilter", f"{service}_tripdata_*.csv*").option("lineSep", "\n")
         .text(folder)
         .select(
             F.col("_metadata.file_path").alias("_file"),
