@@ -2,7 +2,8 @@
 
 The features are the n-grams of three to six characters of the lower-cased text, each counted once. A feature's value
 is the log ratio of its share among toxic and other documents, and logistic regression weighs these values. What
-decides is learned from labelled texts alone.
+decides is learned from labelled texts alone. N-grams are told apart by a hash of 20 bits, so the counts have a fixed
+size however many texts and languages there are.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.tables import stored
+
 _LENGTHS = (3, 4, 5, 6)
 _PIECE = 1 << 16  # characters hashed at a time, so that a long text needs no more memory
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 20
+_HASH_BITS = 20
+_PENALTY = 10.0  # holds down the weights
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ class Model:
 
 
 def ngrams(text: str) -> Iterator[np.ndarray]:
-    """32-bit hashes of the character n-grams of a text with a space at either end, with repeats, in pieces."""
+    """20-bit hashes of the character n-grams of a text with a space at either end, with repeats, in pieces."""
     letters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     letters[(letters >= 9) & (letters <= 13)] = 32
     for start in range(0, len(letters), _PIECE):
@@ -42,45 +46,38 @@ def ngrams(text: str) -> Iterator[np.ndarray]:
             total = (total[:len(piece) - length + 1] + piece[length - 1:] + np.uint64(1)) * _MIX
             total ^= total >> np.uint64(31)
             if length in _LENGTHS:
-                yield (total[:_PIECE] >> np.uint64(32)).astype(np.uint32)
+                yield (total[:_PIECE] >> np.uint64(64 - _HASH_BITS)).astype(np.int32)
 
 
 class Finder:
-    """Finds which features of a sorted list occur in a text; most n-grams are ruled out by one look-up of a bit."""
+    """Finds which features of a sorted list occur in a text."""
 
     def __init__(self, features: np.ndarray):
-        self.features = features
-        self.maybe = np.zeros(1 << _FILTER_BITS, bool)
-        self.maybe[features >> (32 - _FILTER_BITS)] = True
+        self.place = np.full(1 << _HASH_BITS, -1, np.int32)
+        self.place[features] = np.arange(len(features))
 
     def places(self, text: str) -> np.ndarray:
         """Places in the list of the features that occur."""
-        if not len(self.features):
-            return np.zeros(0, np.int64)
-        found = []
-        for hashes in ngrams(text):
-            hashes = hashes[self.maybe[hashes >> np.uint32(32 - _FILTER_BITS)]]
-            at = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
-            found.append(at[self.features[at] == hashes])
-        return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        found = [self.place[hashes] for hashes in ngrams(text)]
+        return np.unique(np.concatenate([places[places >= 0] for places in found])) if found else np.zeros(0, np.int32)
 
 
 def _feature_counts(labelled: DataFrame) -> DataFrame:
-    """Toxic and other documents that hold each n-gram."""
+    """Toxic and other documents that hold each n-gram; every task adds up its own texts first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, 1 << _HASH_BITS), np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, 250):
-                part = batch.slice(start, 250)
-                texts, labels = part.column("text").to_pylist(), part.column("label").to_pylist()
-                held = [np.unique(np.concatenate(list(ngrams(text or "")) or [np.zeros(0, np.uint32)])) for text in texts]
-                found, which = np.unique(np.concatenate(held), return_inverse=True)
-                toxic = np.repeat(np.array(labels) == 1, [len(h) for h in held])
-                yield pa.RecordBatch.from_pydict({
-                    "feature": pa.array(found.astype(np.int64)),
-                    "toxic": pa.array(np.bincount(which[toxic], minlength=len(found)).astype(np.int64)),
-                    "other": pa.array(np.bincount(which[~toxic], minlength=len(found)).astype(np.int64)),
-                })
+            for text, label in zip(batch.column("text"), batch.column("label"), strict=True):
+                hashes = list(ngrams(text.as_py() or ""))
+                if hashes:
+                    held[int(label.as_py() == 1), np.unique(np.concatenate(hashes))] += 1
+        found = np.flatnonzero(held.any(axis=0))
+        for start in range(0, len(found), 1 << 16):
+            part = found[start:start + (1 << 16)]
+            yield pa.RecordBatch.from_pydict(
+                {"feature": pa.array(part), "toxic": pa.array(held[1, part]), "other": pa.array(held[0, part])}
+            )
 
     return labelled.select("text", "label").mapInArrow(count, "feature long, toxic long, other long").groupBy(
         "feature"
@@ -88,14 +85,19 @@ def _feature_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _fitted(values: np.ndarray, rows: np.ndarray, columns: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse features by gradient steps with momentum; weights are held small."""
+    """Logistic regression on sparse features by gradient steps with momentum; weights are held small.
+
+    Both classes count the same in total, so that the rarer one is not missed.
+    """
     x = values[columns]
-    weights, bias = np.zeros(len(values)), float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    toxic = labels.sum()
+    importance = np.where(labels == 1, len(labels) / (2 * max(toxic, 1)), len(labels) / (2 * max(len(labels) - toxic, 1)))
+    weights, bias = np.zeros(len(values)), 0.0
     speed, squares = np.zeros(len(values) + 1), np.zeros(len(values) + 1)
     for step in range(1, 151):
         logits = np.bincount(rows, x * weights[columns], len(labels)) + bias
-        error = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels
-        slope = np.append(np.bincount(columns, x * error[rows], len(values)) + 0.1 * weights, error.sum()) / len(labels)
+        error = importance * (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels)
+        slope = np.append(np.bincount(columns, x * error[rows], len(values)) + _PENALTY * weights, error.sum()) / len(labels)
         speed = 0.9 * speed + 0.1 * slope
         squares = 0.99 * squares + 0.01 * slope**2
         move = 0.03 * (speed / (1 - 0.9**step)) / (np.sqrt(squares / (1 - 0.99**step)) + 1e-9)
@@ -114,7 +116,8 @@ def train(
     """
     usable = labels.where("doc_id is not null and label is not null").dropDuplicates(["doc_id"])
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label").repartition(24)
+    # The labels are few by their limit, so they go to the texts; only labelled texts are stored, and read from there.
+    labelled = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), "labelled")
     counts = labelled.groupBy("label").count().collect()
     toxic = sum(row["count"] for row in counts if row["label"] == 1)
     other = sum(row["count"] for row in counts if row["label"] != 1)
@@ -123,7 +126,10 @@ def train(
     best = _feature_counts(labelled).where(F.col("toxic") + F.col("other") >= min_count).select(
         "feature", ratio.alias("ratio"), (ratio * (share_toxic - share_other)).alias("gain")
     ).orderBy(F.desc("gain"), "feature").limit(max_features if toxic and other else 0).toPandas().sort_values("feature")
-    features = best["feature"].to_numpy().astype(np.uint32)
+    features = best["feature"].to_numpy().astype(np.int32)
+    ratios = best["ratio"].to_numpy().astype(float)
+    if not len(features):
+        return Model(features, ratios, float(np.log((toxic + 1) / (other + 1))))
     finder = docs.sparkSession.sparkContext.broadcast(Finder(features))
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +143,6 @@ def train(
     places = [np.frombuffer(value, "<i4") for value in held["places"]]
     rows = np.repeat(np.arange(len(places)), [len(p) for p in places])
     columns = np.concatenate([np.zeros(0, np.int32), *places])
-    ratios = best["ratio"].to_numpy().astype(float)
     weights, bias = _fitted(ratios, rows, columns, (held["label"].to_numpy() == 1).astype(float))
     return Model(features, weights * ratios, bias)
 
