@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 from tripyard.llm.components import components
 from tripyard.llm.tables import stored
 
-_SHARED_SAMPLES = 2.0  # members that a pair of just the wanted similarity shares in its samples, on average
+# Members that a pair of just the wanted similarity shares in its samples, on average. Sets that share less than half of
+# their members meet ever more rarely below each other's buckets, so buckets of partly equal texts die out.
+_SHARED_SAMPLES = 1.5
 _SMALL_BUCKET = 12
 _SKETCH = 128
-_MAYBE, _SETTLED = 0.4, 0.8  # estimated similarity to be grouped, and to a pivot to need no further comparison
+# Estimated similarity to be grouped, and to a pivot to need no further comparison. Whatever has a Jaccard distance of
+# 0.2 to a settled set is at most 0.2 further from the pivot, so it is grouped with the pivot as well; 0.1 is for errors.
+_MAYBE, _SETTLED = 0.35, 0.65
 _BLOCK = 128
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
