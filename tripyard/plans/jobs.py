@@ -227,13 +227,12 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Fact pick-up and drop-off location ids with no zone, with row counts."""
-    fact = stored_fact(spark, root, "relationships")
-    zones = dim_zones(spark, root)
-    parts = []
-    for column in ("pickup_location_id", "dropoff_location_id"):
-        bad = quality.check_relationships(fact, column, zones, "location_id")
-        parts.append(bad.select(F.lit(column).alias("column_name"), F.col(column).alias("location_id"), "n"))
-    return parts[0].unionByName(parts[1])
+    ids = F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.col(column).alias("location_id"))
+        for column in ("pickup_location_id", "dropoff_location_id")
+    ])
+    stacked = trips_clean(spark, root).select(F.inline(ids))
+    return quality.check_relationships(stacked, "location_id", dim_zones(spark, root), "location_id", "column_name")
 
 
 def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
@@ -386,9 +385,9 @@ def warehouse_table_layouts(spark: SparkSession, root: str) -> DataFrame:
 def high_water_filter(spark: SparkSession, root: str,
                       target_before: dt.datetime = dt.datetime(2020, 1, 1)) -> DataFrame:
     """Clean trips later than the latest pick-up of a fact holding the trips before ``target_before``."""
-    fact = stored_fact(spark, root, "high-water")
     before = F.lit(target_before.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    target = fact.where(F.col("pickup_datetime") < before)
+    # Removing repeated trips cannot change their latest pick-up, so the staged trips give the mark.
+    target = trips_unioned(spark, root).where(F.col("pickup_datetime") < before)
     return keep_later(trips_clean(spark, root), "pickup_datetime", high_water_mark(target, "pickup_datetime"))
 
 

@@ -36,11 +36,11 @@ def check_accepted_values(df: DataFrame, column: str, values: list) -> DataFrame
     return bad.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
 
 
-def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Each non-NULL foreign key of ``child`` with no row in ``parent``, with its row count ``n``."""
+def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str, *by: str) -> DataFrame:
+    """Each non-NULL foreign key of ``child`` with no row in ``parent``, with its row count ``n`` (per value of ``by``)."""
     keys = checked_broadcast(parent.select(F.col(field).alias("_pk")).distinct())
     orphans = child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_pk"), "left_anti")
-    return orphans.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return orphans.groupBy(*by, column).agg(F.count(F.lit(1)).alias("n"))
 
 
 def check_unique_combination(df: DataFrame, columns: list[str]) -> DataFrame:
