@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A paragraph ends at a line end; long lines are cut at the first sentence end after 200 characters.
-PARAGRAPH = r"[^\n]{200,}?[.!?](?=\s)|[^\n]+"
+# A paragraph ends at a line end, or after a word whose hash is a multiple of 12: such places depend on no punctuation and
+# on nothing before them, so they stay where they are when other words change. Letters of scripts without spaces are words.
+# Repeated words and long strings may have no such place: what is left is cut every 100 characters.
+_WORD_END = r"(?<=[\s\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+_WORDS_A_PARAGRAPH = 12
 _SLOTS = 8  # cells in each of the three ranges of the smallest table
 _PEELING_ROUNDS = 6
 _DIGESTS_A_TABLE = 7
@@ -20,7 +23,11 @@ _DIGESTS_A_TABLE = 7
 
 def digests(text: Column) -> Column:
     """The distinct paragraph digests of a text; a null or empty text has none."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    words = F.split(F.coalesce(text, F.lit("")), _WORD_END)
+    cut = F.transform(words, lambda word: F.when(
+        F.xxhash64(F.rtrim(word)) % _WORDS_A_PARAGRAPH == 0, F.concat(word, F.lit("\n"))
+    ).otherwise(word))
+    found = F.regexp_extract_all(F.array_join(cut, ""), F.lit(r"[^\n]{1,100}"), F.lit(0))
     return F.array_distinct(F.transform(found, lambda paragraph: F.xxhash64(paragraph)))
 
 
