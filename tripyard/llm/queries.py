@@ -12,7 +12,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import bpe, chat, fingerprints, lines, mixing, quality, sharding, similar, token_store, toxicity
+from tripyard.llm import (
+    bpe,
+    chat,
+    fingerprints,
+    language,
+    lines,
+    mixing,
+    quality,
+    search,
+    sharding,
+    similar,
+    token_store,
+    toxicity,
+    whitening,
+)
 from tripyard.llm.tables import stored
 
 MIX_WEIGHTS = (5, 2, 1)  # given to the sources in turn
@@ -132,3 +146,35 @@ def host_quality(spark: SparkSession, data_root: str) -> DataFrame:
     return quality.judged(documents(spark, data_root), carry=["doc_id"]).select(
         "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def ranked_documents(spark: SparkSession, data_root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find leaked test questions and their sources."""
+    return search.ranked(documents(spark, data_root), spark.read.parquet(f"{data_root}/benchmark.parquet"), best=20)
+
+
+def document_languages(spark: SparkSession, data_root: str) -> DataFrame:
+    """The language of every document, by profiles that never saw the held-out third."""
+    docs = documents(spark, data_root).select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    profiles = language.learn(docs.where(~held_out))
+    return language.identified(docs.select("doc_id", "text"), profiles, ["doc_id"]).select(
+        "document.doc_id", "lang_pred", "score"
+    ).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every embedding projected on the 32 main axes of all, one row per embedding and component.
+
+    Entries are rounded down to 64ths and lifted by a million, so that all sums are exact. Embeddings that are null or
+    hold an entry that is null, not finite or beyond 2^30 are dropped.
+    """
+    usable = F.forall("embedding", lambda entry: F.coalesce(F.abs(entry) < float(1 << 30), F.lit(False)))
+    lifted = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 64) + 1_000_000)
+    vectors = spark.read.parquet(f"{data_root}/embeddings.parquet").where(usable).select("vec_id", lifted.alias("vector"))
+    found = whitening.whitened(vectors, ["vec_id"], components=32)
+    entries = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "entry")
+    return found.select("document.vec_id", "n", "deviation", "identity_error", entries).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "entry.whitened", "entry.explained",
+        "identity_error",
+    )
