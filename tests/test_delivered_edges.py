@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tripyard.contracts import ContractViolation
 from tripyard.functions.casts import lenient_int
 from tripyard.plans import analyses, build, incremental, jobs, marts
-from tripyard.plans.quality import ContractViolation
 from tripyard.session import run_dir
 from tripyard.sources.delivered import read_delivered_lines, split_fields
 

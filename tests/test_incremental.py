@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import green, payment_types, ts, yellow, zones
+from tripyard.contracts import ContractViolation
 from tripyard.operators.merges import high_water_filter, high_water_mark
 from tripyard.plans import build, incremental, quality, warehouse
 from tripyard.schemas import FACT_CONTRACT
@@ -68,7 +69,7 @@ def test_contract_violation_writes_nothing(spark):
     quality.write_with_contract(fact, FACT_CONTRACT, path)
     for variant in (fact.withColumn("trip_duration_minutes", F.col("trip_duration_minutes").cast("int")),
                     fact.drop("payment_type_description")):
-        with pytest.raises(quality.ContractViolation):
+        with pytest.raises(ContractViolation):
             quality.write_with_contract(variant, FACT_CONTRACT, path)
     stored = spark.read.parquet(path)
     assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in FACT_CONTRACT]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripyard.contracts import require_contract
 from tripyard.functions import month_of
 from tripyard.plans import quality, staging, warehouse
 from tripyard.schemas import FACT_COLUMNS, FACT_CONTRACT
@@ -61,7 +62,7 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> DataFrame
     A fact whose columns differ from the contract raises before anything is
     written, so an existing table stays as it was.
     """
-    quality.require_contract(fact, FACT_CONTRACT)
+    require_contract(fact, FACT_CONTRACT)
     partitioned = fact.withColumn(FACT_PARTITION, month_of(F.col("pickup_datetime")))
     # Range-partitioning on (month, trip_id) gives each task a contiguous slice of one or two months, so a month
     # is stored as (its size / partition size) files instead of one small file per task; trip_id, an MD5,

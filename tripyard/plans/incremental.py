@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.contracts import require_contract
 from tripyard.functions import month_of
 from tripyard.operators.merges import append_new_columns, high_water_filter, high_water_mark, merge_upsert
 from tripyard.plans import build, landing, quality, staging, warehouse
@@ -49,7 +51,7 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     changes nothing. A batch whose columns differ from the fact's contract is
     refused before anything is written.
     """
-    quality.require_contract(batch, FACT_CONTRACT)
+    require_contract(batch, FACT_CONTRACT)
     shared_dir(spark)
     batch = batch.withColumn(PARTITION, month_of(F.col("pickup_datetime")))
     batch = batch.checkpoint(eager=True)
@@ -108,9 +110,23 @@ def clean_trips_from(green_raw: DataFrame, yellow_raw: DataFrame, payment_types:
     )
 
 
-def filename_month(col: str = "filename") -> F.Column:
-    """'YYYY-MM' of a monthly file name."""
-    return F.regexp_extract(F.col(col), r"_([0-9]{4}-[0-9]{2})\.csv", 1)
+def monthly_files(rows: DataFrame) -> dict[str, list[str]]:
+    """The file names of a feed by month, 'YYYY-MM'; a feed has a few files a month.
+
+    Selecting rows by these names lets the scan skip row groups of other files, which a pattern on the name cannot.
+    """
+    names = [row["filename"] for row in rows.select("filename").distinct().collect()]
+    by_month: dict[str, list[str]] = {}
+    for name in sorted(names):
+        found = re.search(r"_(\d{4}-\d{2})\.csv", name)
+        by_month.setdefault(found[1] if found else "", []).append(name)
+    return by_month
+
+
+def rows_through(rows: DataFrame, month: str) -> DataFrame:
+    """The rows of a feed's files up to and including ``month`` ('YYYY-MM')."""
+    names = [name for key, files in monthly_files(rows).items() if key <= month for name in files]
+    return rows.where(F.col("filename").isin(names))
 
 
 def append_with_new_columns(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:

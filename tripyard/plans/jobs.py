@@ -19,7 +19,20 @@ from pyspark.sql import functions as F
 from tripyard.functions import month_of
 from tripyard.operators.merges import high_water_filter as keep_later
 from tripyard.operators.merges import high_water_mark
-from tripyard.plans import analyses, build, incremental, landing, layouts, marts, quality, staging, warehouse
+from tripyard.plans import (
+    analyses,
+    build,
+    catchup,
+    incremental,
+    landing,
+    layouts,
+    marts,
+    profiles,
+    publish,
+    quality,
+    staging,
+    warehouse,
+)
 from tripyard.schemas import FACT_CONTRACT
 from tripyard.session import run_dir
 from tripyard.sources import delivered
@@ -130,14 +143,17 @@ def stage_fhv(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_fhv(_t(spark, root, "fhv_trips"))
 
 
-def trips_unioned(spark: SparkSession, root: str) -> DataFrame:
-    """Staged green and yellow trips in one table with a service tag."""
-    return warehouse.trips_unioned(stage_green(spark, root), stage_yellow(spark, root))
+def trips_unioned(spark: SparkSession, root: str, window: tuple | None = None) -> DataFrame:
+    """Staged green and yellow trips in one table with a service tag, optionally only pick-ups inside ``window``."""
+    return warehouse.trips_unioned(
+        staging.stage_green(_t(spark, root, "green_trips"), window),
+        staging.stage_yellow(_t(spark, root, "yellow_trips"), window),
+    )
 
 
-def trips_clean(spark: SparkSession, root: str) -> DataFrame:
+def trips_clean(spark: SparkSession, root: str, window: tuple | None = None) -> DataFrame:
     """One trip per vendor, pick-up time, pick-up zone and service, with key and payment label."""
-    return warehouse.trips_clean(trips_unioned(spark, root), _t(spark, root, "payment_types"))
+    return warehouse.trips_clean(trips_unioned(spark, root, window), _t(spark, root, "payment_types"))
 
 
 def dim_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -145,9 +161,9 @@ def dim_zones(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.dim_zones(_t(spark, root, "taxi_zones"))
 
 
-def fact_trips(spark: SparkSession, root: str) -> DataFrame:
+def fact_trips(spark: SparkSession, root: str, window: tuple | None = None) -> DataFrame:
     """The trip fact (full build) with both zones and the duration in minutes."""
-    return warehouse.fact_trips(trips_clean(spark, root), dim_zones(spark, root))
+    return warehouse.fact_trips(trips_clean(spark, root, window), dim_zones(spark, root))
 
 
 def dim_vendors(spark: SparkSession, root: str) -> DataFrame:
@@ -155,9 +171,12 @@ def dim_vendors(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.dim_vendors(fact_trips(spark, root))
 
 
-def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """The flagship: monthly revenue per pick-up zone name and service, from the raw feeds."""
-    return warehouse.monthly_zone_revenue(fact_trips(spark, root))
+def monthly_zone_revenue(spark: SparkSession, root: str, window: tuple | None = None) -> DataFrame:
+    """The flagship: monthly revenue per pick-up zone name and service, from the raw feeds.
+
+    With a ``window`` of whole months the rows are those of these months, and only their trips are read.
+    """
+    return warehouse.monthly_zone_revenue(fact_trips(spark, root, window))
 
 
 def mart_row_count(spark: SparkSession, root: str) -> DataFrame:
@@ -167,13 +186,15 @@ def mart_row_count(spark: SparkSession, root: str) -> DataFrame:
 
 def best_zone_of_year(spark: SparkSession, root: str, service: str = "Green", year: int = 2020) -> DataFrame:
     """The pick-up zone with the most revenue for ``service`` in ``year``, from the mart."""
-    return analyses.best_zone_of_year(monthly_zone_revenue(spark, root), service, year)
+    mart = monthly_zone_revenue(spark, root, (dt.date(year, 1, 1), dt.date(year + 1, 1, 1)))
+    return analyses.best_zone_of_year(mart, service, year)
 
 
 def trips_in_month(spark: SparkSession, root: str, service: str = "Green", year: int = 2019,
                    month: int = 10) -> DataFrame:
     """Total trips of ``service`` in one month, from the mart."""
-    return analyses.trips_in_month(monthly_zone_revenue(spark, root), service, year, month)
+    mart = monthly_zone_revenue(spark, root, (dt.date(year, month, 1), dt.date(year + month // 12, month % 12 + 1, 1)))
+    return analyses.trips_in_month(mart, service, year, month)
 
 
 def stored_fact(spark: SparkSession, root: str, name: str = "fact") -> DataFrame:
@@ -263,6 +284,13 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     return result.mart
 
 
+def warehouse_publish(spark: SparkSession, root: str, feeds: str = "trip_feeds",
+                      schema: str = "trip_warehouse") -> DataFrame:
+    """Name the raw tables in schema ``feeds``, build the warehouse as named relations of ``schema`` and list these."""
+    publish.register_feeds(spark, root, feeds)
+    return publish.publish_warehouse(spark, feeds, schema, run_dir(spark, "published"))
+
+
 DEV_WINDOW = (dt.datetime(2019, 1, 1), dt.datetime(2019, 2, 1))
 
 
@@ -391,18 +419,28 @@ def high_water_filter(spark: SparkSession, root: str,
     return keep_later(trips_clean(spark, root), "pickup_datetime", high_water_mark(target, "pickup_datetime"))
 
 
-def fact_incremental_build(spark: SparkSession, root: str, first_through: str = "2020-06") -> DataFrame:
+def fact_incremental_build(spark: SparkSession, root: str, first_through: str = "2020-06",
+                           path: str | None = None) -> DataFrame:
     """Run 1 builds the fact from files up to ``first_through``; run 2 adds later pick-ups from all rows."""
-    path = run_dir(spark, "incremental") + "/fact_trips"
+    path = path or run_dir(spark, "incremental") + "/fact_trips"
     raw = raw_feeds(spark, root)
     zones_dim = warehouse.dim_zones(raw.zones)
-    early = incremental.filename_month() <= F.lit(first_through)
-    first = incremental.clean_trips_from(raw.green.where(early), raw.yellow.where(early), raw.payment_types)
+    first = incremental.clean_trips_from(
+        incremental.rows_through(raw.green, first_through), incremental.rows_through(raw.yellow, first_through),
+        raw.payment_types,
+    )
     incremental.run_fact(spark, first, zones_dim, path)
     everything = incremental.clean_trips_from(raw.green, raw.yellow, raw.payment_types)
     return incremental.run_fact(spark, everything, zones_dim, path)
 
 
+def late_trip_catchup(spark: SparkSession, root: str) -> DataFrame:
+    """Build the fact incrementally, merge the trips its high-water mark skipped, and report them per month."""
+    out = run_dir(spark, "catch-up")
+    fact_incremental_build(spark, root, path=f"{out}/fact_trips")
+    return catchup.catch_up(spark, f"{out}/fact_trips", trips_clean(spark, root), dim_zones(spark, root), f"{out}/marts")
+
+
 def ingest_then_refresh(spark: SparkSession, root: str, first_through: str = "2020-06") -> DataFrame:
     """Monthly cycle after a start from files up to ``first_through``; returns the final mart."""
     out = run_dir(spark, "cycle")
@@ -410,7 +448,7 @@ def ingest_then_refresh(spark: SparkSession, root: str, first_through: str = "20
     feeds = {"green": raw.green, "yellow": raw.yellow}
     tables = {s: landing.LandingTable(spark, f"{out}/landing_{s}", s) for s in feeds}
     for s, rows in feeds.items():
-        start = rows.where(incremental.filename_month() <= F.lit(first_through))
+        start = incremental.rows_through(rows, first_through)
         tables[s].append(landing.backfill_rows(landing.stamp_batch(start, s)))
     clean = incremental.clean_trips_from(
         tables["green"].read().drop("unique_row_id"), tables["yellow"].read().drop("unique_row_id"),
@@ -418,12 +456,11 @@ def ingest_then_refresh(spark: SparkSession, root: str, first_through: str = "20
     )
     fact_path = f"{out}/fact_trips"
     incremental.run_fact(spark, clean, warehouse.dim_zones(raw.zones), fact_path)
-    later = sorted(
-        r[0] for r in raw.yellow.select(incremental.filename_month().alias("m"))
-        .unionByName(raw.green.select(incremental.filename_month().alias("m")))
-        .where(F.col("m") > F.lit(first_through)).distinct().collect()
-    )
-    batches = {m: {s: rows.where(incremental.filename_month() == F.lit(m)) for s, rows in feeds.items()} for m in later}
+    files = {s: incremental.monthly_files(rows) for s, rows in feeds.items()}
+    later = sorted({month for by_month in files.values() for month in by_month if month > first_through})
+    batches = {
+        m: {s: rows.where(F.col("filename").isin(files[s].get(m, []))) for s, rows in feeds.items()} for m in later
+    }
     mart = incremental.monthly_cycle(spark, tables, batches, raw.zones, raw.payment_types, fact_path, out)
     if mart is None:
         mart = warehouse.monthly_zone_revenue(build.read_fact(spark, fact_path))
@@ -446,3 +483,29 @@ def quarterly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
 def fhv_monthly_base_trips(spark: SparkSession, root: str) -> DataFrame:
     """For-hire trips and shared rides per pick-up month and normalized dispatching base."""
     return marts.fhv_monthly_base_trips(stage_fhv(spark, root))
+
+
+# ---- profiles -----------------------------------------------------------------------------------
+
+YEARS_2019_2020 = (dt.date(2019, 1, 1), dt.date(2021, 1, 1))
+
+
+def zone_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Typical (median) and slow (90th percentile) minutes between zones, for taxis and for-hire trips."""
+    return profiles.zone_travel_times(trips_clean(spark, root), stage_fhv(spark, root), dim_zones(spark, root))
+
+
+def zone_demand_profile(spark: SparkSession, root: str, start: dt.date = YEARS_2019_2020[0],
+                        end: dt.date = YEARS_2019_2020[1]) -> DataFrame:
+    """Mean pick-ups per zone and hour of the week in a period, to plan where cars should wait."""
+    return profiles.zone_demand_profile(
+        trips_clean(spark, root), stage_fhv(spark, root), dim_zones(spark, root), start, end
+    )
+
+
+def trips_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    """What cleaning removes from the raw taxi trips per month and why, and how many have impossible values."""
+    return profiles.trips_data_quality(
+        _t(spark, root, "green_trips"), _t(spark, root, "yellow_trips"), trips_unioned(spark, root),
+        dim_zones(spark, root),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripyard.contracts import require_contract
 from tripyard.operators import checked_broadcast
 
 
@@ -183,6 +184,12 @@ def failed_rules(report: DataFrame) -> list[tuple]:
     return [tuple(r) for r in rows]
 
 
+def with_run_status(report: DataFrame) -> DataFrame:
+    """The report with ``run_status`` in every row: 'failed' if any rule failed, else 'passed'."""
+    status = "failed" if failed_rules(report) else "passed"
+    return report.withColumn("run_status", F.lit(status))
+
+
 def assert_suite_passes(report: DataFrame) -> None:
     """Raise ``DataTestFailure`` if any rule of the report failed."""
     failed = failed_rules(report)
@@ -190,20 +197,6 @@ def assert_suite_passes(report: DataFrame) -> None:
         raise DataTestFailure(failed)
 
 
-def require_contract(df: DataFrame, contract: T.StructType) -> None:
-    """Raise ``ContractViolation`` unless ``df`` has exactly the contract's column names and types."""
-    actual = [(f.name, f.dataType) for f in df.schema.fields]
-    wanted = [(f.name, f.dataType) for f in contract.fields]
-    if actual != wanted:
-        names = dict(actual)
-        missing = [n for n, _ in wanted if n not in names]
-        extra = [n for n, _ in actual if n not in dict(wanted)]
-        retyped = [n for n, t in wanted if n in names and names[n] != t]
-        raise ContractViolation(
-            f"columns do not match the contract: missing {missing}, unexpected {extra}, retyped {retyped}"
-        )
-
-
 def write_with_contract(df: DataFrame, contract: T.StructType, path: str, partition_by: list[str] | None = None,
                         mode: str = "overwrite") -> None:
     """Write ``df`` only if its columns equal ``contract`` by name and type; never cast, drop or pad."""
@@ -212,7 +205,3 @@ def write_with_contract(df: DataFrame, contract: T.StructType, path: str, partit
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-class ContractViolation(ValueError):
-    """The frame's columns differ from the declared contract; nothing was written."""

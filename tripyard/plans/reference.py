@@ -48,6 +48,11 @@ _DEPENDS = {
     "zone_pair_monthly_trips": ["fact_trips"],
     "quarterly_revenue_growth": ["fact_trips"],
     "fact_incremental_build": ["fact_early", "fact_trips"],
+    "warehouse_publish": ["check_suite", "stage_fhv"],
+    "late_trip_catchup": ["fact_incremental_build"],
+    "zone_travel_times": ["trips_clean", "stage_fhv"],
+    "zone_demand_profile": ["trips_clean", "stage_fhv"],
+    "trips_data_quality": ["trips_clean"],
 }
 
 # Named variants: another statement with some raw tables read from other named steps.

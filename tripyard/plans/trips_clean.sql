@@ -8,7 +8,7 @@ with ranked as (
             fare_amount asc nulls last, extra asc nulls last, mta_tax asc nulls last,
             tip_amount asc nulls last, tolls_amount asc nulls last, ehail_fee asc nulls last,
             improvement_surcharge asc nulls last, total_amount asc nulls last,
-            payment_type asc nulls last
+            coalesce(payment_type, 0)
     ) as rn
     from trips_unioned
 )

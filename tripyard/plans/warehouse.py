@@ -56,12 +56,13 @@ def with_trip_id(unioned: DataFrame) -> DataFrame:
 def trips_clean(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     """One trip per vendor, pick-up time, pick-up zone and service, with key and payment label.
 
-    The kept trip has the earliest drop-off (NULL last); remaining ties are
-    broken by every other column so that reruns keep the same row. A NULL
+    The kept trip has the earliest drop-off (NULL last); of several the one
+    whose columns here are smallest, compared left to right. A NULL
     payment type becomes 0, and a code missing from the lookup reads 'Unknown'.
     """
     rest = [c for c in UNIONED_COLUMNS if c not in DEDUP_KEYS and c != "dropoff_datetime"]
-    order = [F.col("dropoff_datetime").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
+    shown = {"payment_type": F.coalesce("payment_type", F.lit(0))}
+    order = [shown.get(c, F.col(c)).asc_nulls_last() for c in ["dropoff_datetime", *rest]]
     deduped = keep_first(unioned, DEDUP_KEYS, order)
     labelled = join_left_default(
         with_trip_id(deduped), payment_types, "payment_type", "payment_type", "description",

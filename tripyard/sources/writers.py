@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.contracts import require_contract
+
 
 def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back."""
@@ -20,10 +22,10 @@ def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(path)
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query without storing rows."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def create_view(spark: SparkSession, name: str, statement: str) -> DataFrame:
+    """Create or replace a catalog view: the statement under a name, for any later session, with no rows stored."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+    return spark.table(name)
 
 
 def external_table(spark: SparkSession, name: str, location: str) -> DataFrame:
@@ -33,19 +35,6 @@ def external_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     return spark.table(name)
 
 
-def ensure_table(spark: SparkSession, path: str, schema, partition_by: list[str] | None = None) -> DataFrame:
-    """Create an empty typed table at ``path`` unless one exists; return the table."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        empty = spark.createDataFrame([], schema)
-        writer = empty.write.mode("ignore")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -70,6 +59,21 @@ def write_partitioned_clustered(df: DataFrame, path: str, ts: str, cluster_by: s
     return df.sparkSession.read.parquet(path)
 
 
-def reload_staging(df: DataFrame, path: str) -> DataFrame:
-    """Replace a staging table with the current batch only, and return it read back."""
-    return materialize_table(df, path)
+def reload_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Replace all rows of the named table with ``df``, stored at the new folder ``location``; return the table.
+
+    The first load defines the table by the columns of ``df``. Later loads keep that definition, with its comments and
+    properties, and are refused if their columns differ from it. A load writes first and then points the table at its
+    files, so a failed load changes nothing and the files of earlier loads stay.
+    """
+    spark = df.sparkSession
+    exists = spark.catalog.tableExists(name)
+    if exists:
+        require_contract(df, spark.table(name).schema)
+    df.write.parquet(location)
+    if exists:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
+    return spark.table(name)
