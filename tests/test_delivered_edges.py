@@ -5,11 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from compare import normalize
+from test_delivered_csv import HEADER
 from tripyard.contracts import ContractViolation
+from tripyard.functions import plain_number_text
 from tripyard.functions.casts import lenient_int
-from tripyard.plans import analyses, build, incremental, jobs, marts
+from tripyard.plans import analyses, build, incremental, jobs, landing, marts
 from tripyard.session import run_dir
 from tripyard.sources.delivered import read_delivered_lines, split_fields
+from tripyard.streaming import start_csv_ingest
 
 
 def test_upsert_keeps_new_rows_without_a_pickup_time(spark, sf0001):
@@ -63,3 +67,28 @@ def test_upsert_refuses_other_columns(spark, sf0001):
     for wrong in (fact.withColumn("extra", F.lit(1)), fact.withColumn("trip_distance", F.lit("far"))):
         with pytest.raises(ContractViolation):
             incremental.upsert_fact(spark, run_dir(spark, "edge-none"), wrong)
+
+
+def test_files_with_either_line_end_load_alike(spark, tmp_path):
+    # Made-up trips; the last field of a line is text, a number or empty.
+    trips = [f"{i},2019-05-01 10:00:{i:02d},2019-05-01 10:10:00,1,1.5,1,N,74,75,1,10,0.5,0.5,2,0,0.3,13.3,{last}"
+             for i, last in enumerate(["2.5", "", '"2.5"'])]
+    loaded = []
+    for end in ("\n", "\r\n"):
+        for mode in ("batch", "stream"):
+            folder = tmp_path / f"{mode}{len(end)}"
+            folder.mkdir()
+            (folder / "yellow_tripdata_2019-05.csv").write_bytes(end.join([HEADER, *trips, ""]).encode())
+            table = landing.LandingTable(spark, run_dir(spark, "line-ends"), "yellow")
+            if mode == "batch":
+                landing.ingest_month(spark, str(folder), "yellow", 2019, 5, table)
+            else:
+                start_csv_ingest(spark, str(folder), "yellow", table, run_dir(spark, "line-ends-log")).awaitTermination()
+            loaded.append(normalize(table.read().collect()))
+    assert len(loaded[0]) == 3 and all(rows == loaded[0] for rows in loaded)
+
+
+def test_huge_numbers_have_their_shortest_text(spark):
+    texts = {2e23: "2" + "0" * 23, -1e23: "-1" + "0" * 23, 1.2345678901234567e22: "12345678901234568000000", 5e-4: "0.0005"}
+    df = spark.createDataFrame([(v,) for v in texts], "v double").select("v", plain_number_text(F.col("v")))
+    assert {r[0]: r[1] for r in df.collect()} == texts

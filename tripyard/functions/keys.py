@@ -31,10 +31,17 @@ def plain_number_text(col: Column) -> Column:
     Spark prints the shortest text that round-trips, so without an exponent the
     only zero to drop is a final '.0' (10.0 gives 10). With an exponent (1.0E7,
     5.0E-4) the digits are shifted into place and trailing fractional zeros
-    removed, giving 10000000 and 0.0005.
+    removed, giving 10000000 and 0.0005. Some runtimes print a digit too many
+    there (1.9999999999999998E23 for 2e23): the shorter text is taken if it
+    reads back as the same number.
     """
     text = col.cast("double").cast("string")
-    mantissa = F.substring_index(text, "E", 1)
+    printed = F.substring_index(text, "E", 1)
+    mantissa = printed
+    for places in (15, 14):
+        shorter = F.regexp_replace(F.round(printed.try_cast("decimal(20,18)"), places).cast("string"), "0+$", "")
+        same = F.concat(shorter, F.lit("E"), F.substring_index(text, "E", -1)).try_cast("double") == col.cast("double")
+        mantissa = F.when((F.length(printed) > places + 2) & same, shorter).otherwise(mantissa)
     exponent = F.substring_index(text, "E", -1).try_cast("int")
     sign = F.when(F.startswith(mantissa, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
     unsigned = F.regexp_replace(mantissa, "-", "")

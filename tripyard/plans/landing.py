@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tripyard.functions import row_fingerprint
 from tripyard.operators.merges import first_file_rows, merge_insert_only
-from tripyard.session import shared_dir
+from tripyard.session import run_dir, shared_dir
 from tripyard.schemas import RAW_BY_SERVICE, TIME_COLUMNS, landing_columns, landing_schema
 from tripyard.sources import delivered
 from tripyard.sources.writers import path_exists
@@ -40,11 +40,10 @@ def fingerprint(service: str) -> Column:
     return row_fingerprint([F.col(n) for n in names], [schema[n].dataType for n in names])
 
 
-def stamp_batch(rows: DataFrame, service: str, filename: Column | None = None) -> DataFrame:
-    """Landing columns: fingerprint, file name, then the raw columns in file order."""
-    name = filename if filename is not None else F.col("filename")
-    stamped = rows.withColumns({"unique_row_id": fingerprint(service), "filename": name})
-    return stamped.select(*landing_columns(service))
+def stamp_batch(rows: DataFrame, service: str, order: Column | None = None) -> DataFrame:
+    """Landing columns: fingerprint, file name, then the raw columns in file order; ``_order`` too if given."""
+    added = {"unique_row_id": fingerprint(service)} | ({} if order is None else {"_order": order})
+    return rows.withColumns(added).select(*landing_columns(service), *([] if order is None else ["_order"]))
 
 
 def month_of_row(service: str) -> Column:
@@ -138,6 +137,12 @@ class LandingTable:
         return int(seen.get.get("rows", 0))
 
 
+def first_delivered(rows: DataFrame, service: str) -> DataFrame:
+    """Landing rows of delivered files: all lines of the first file, by month and path, that holds each fingerprint."""
+    order = F.struct(delivered.month_key_of(F.col("path")), F.col("path"))
+    return first_file_rows(stamp_batch(rows, service, order=order), F.col("_order")).select(*landing_columns(service))
+
+
 def ingest_delivered(spark: SparkSession, lines: DataFrame, service: str, landing: LandingTable,
                      paths: list[str] | None = None, fail_on_invalid: bool = True) -> DataFrame:
     """Validate, stamp and merge delivered files of one service into its landing table.
@@ -151,17 +156,13 @@ def ingest_delivered(spark: SparkSession, lines: DataFrame, service: str, landin
     landing.ensure()
     selected = lines if paths is None else lines.where(F.col("path").isin(paths))
     selected = selected.where(delivered.service_of(F.col("path")) == F.lit(service))
-    report = delivered.validate_files(selected).checkpoint(eager=True)
+    report, rows = delivered.checked_rows(selected, service, run_dir(spark, "parsed"))
     invalid = report.where(~F.col("valid")).select("path", "first_bad_line").collect()
     if invalid and fail_on_invalid:
         raise delivered.InvalidFile(
             "invalid file(s), nothing loaded: " + ", ".join(f"{r[0]} (line {r[1]})" for r in invalid)
         )
-    rows = delivered.valid_rows(selected, service, report)
-    order = F.struct(delivered.month_key_of(F.col("path")), F.col("path"))
-    stamped = rows.withColumns({"unique_row_id": fingerprint(service), "_order": order})
-    firsts = first_file_rows(stamped, F.col("_order"))
-    landing.append(firsts.select(*landing_columns(service)))
+    landing.append(first_delivered(rows, service))
     return report
 
 

@@ -11,8 +11,6 @@ status in every row, so a scheduler or a later job can read by name whether the
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ from tripyard.schemas import FACT_CONTRACT, STAGED_GREEN_COLUMNS, STAGED_YELLOW_
 from tripyard.sources.tables import scan_source, table_path
 from tripyard.sources.writers import create_view, external_table, reload_table
 
-log = logging.getLogger(__name__)
-
 FEEDS = ("green_trips", "yellow_trips", "fhv_trips", "taxi_zones", "payment_types")
 LOOKUPS = ("taxi_zones", "payment_types")
 STAGED = ("stage_green", "stage_yellow", "stage_fhv")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.schemas import RAW_BY_SERVICE
+from tripyard.session import run_dir
 from tripyard.sources import delivered
 
 
@@ -24,11 +25,10 @@ def monthly_glob(service: str, year: int, month: int) -> str:
 def scan_csv_typed(spark: SparkSession, root: str, service: str, year: int, month: int) -> DataFrame:
     """Typed rows of the month's files; raises ``InvalidFile`` if any line of them is bad."""
     lines = delivered.read_delivered_lines(spark, root, monthly_glob(service, year, month)).checkpoint(eager=True)
-    report = delivered.validate_files(lines)
+    report, rows = delivered.checked_rows(lines, service, run_dir(spark, "parsed"))
     bad = report.where(~F.col("valid")).select("path", "first_bad_line").collect()
     if bad:
         raise delivered.InvalidFile(", ".join(f"{r[0]} (line {r[1]})" for r in bad))
-    rows = delivered.parse_lines(lines, service).where(F.col("line_no") > 1)
     return rows.select(*RAW_BY_SERVICE[service].fieldNames())
 
 

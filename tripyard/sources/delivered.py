@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.schemas import RAW_BY_SERVICE
+from tripyard.sources.writers import materialize_table
 
 # Possessive quantifiers: a quoted field of any length is matched without growing the stack.
 _FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
@@ -106,13 +107,14 @@ def read_delivered_lines(spark: SparkSession, root: str, name_glob: str | None =
     return number_lines(raw, qualified_prefix(spark, root))
 
 
-def split_fields(line: Column) -> Column:
-    """Raw field texts of a CSV line, quotes kept (quoted commas stay inside their field).
+def without_return(line: Column) -> Column:
+    """The line without one carriage return at its end, which belongs to the line end and not to the last field."""
+    return F.when(F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
-    One carriage return at the end belongs to the line end, not to the last field.
-    """
-    content = F.regexp_replace(line, r"\r\z", "")
-    return F.regexp_extract_all(F.concat(F.lit(","), content), F.lit(_FIELD), 1)
+
+def split_fields(line: Column) -> Column:
+    """Raw field texts of a CSV line, quotes kept (quoted commas stay inside their field)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), without_return(line)), F.lit(_FIELD), 1)
 
 
 def _unquote(token: Column) -> Column:
@@ -150,7 +152,7 @@ def parse_lines(lines: DataFrame, service: str) -> DataFrame:
         .select(
             "path",
             "line_no",
-            ((F.size("_tok") != F.lit(width)) | (F.concat_ws(",", F.col("_tok")) != F.col("line"))).alias("_shape"),
+            ((F.size("_tok") != F.lit(width)) | (F.concat_ws(",", F.col("_tok")) != without_return(F.col("line")))).alias("_shape"),
             F.transform("_tok", _unquote).alias("_val"),
             F.transform("_tok", lambda t: t == F.lit("")).alias("_nul"),
         )
@@ -187,7 +189,12 @@ def validate_files(lines: DataFrame) -> DataFrame:
     other = lines.where(service_of(F.col("path")).isNull()).select(
         "path", "line_no", (F.col("line_no") > 1).alias("bad")
     )
-    per_file = checked.unionByName(other).groupBy("path").agg(
+    return file_report(checked.unionByName(other))
+
+
+def file_report(checked: DataFrame) -> DataFrame:
+    """The report of ``validate_files`` from lines with a ``bad`` flag."""
+    per_file = checked.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
     )
@@ -204,11 +211,16 @@ class InvalidFile(ValueError):
     """A delivered file failed validation; nothing of it was loaded."""
 
 
-def valid_rows(lines: DataFrame, service: str, validation: DataFrame | None = None) -> DataFrame:
-    """Data rows of the service's valid files only: ``path``, ``filename``, then the raw columns."""
-    validation = validation if validation is not None else validate_files(lines)
-    ok = validation.where(F.col("valid")).select("path")
-    parsed = parse_lines(lines, service).where(F.col("line_no") > 1)
-    kept = parsed.join(ok, "path", "left_semi")
-    cols = RAW_BY_SERVICE[service].fieldNames()
-    return kept.select("path", "line_no", file_name(F.col("path")).alias("filename"), *cols)
+def checked_rows(lines: DataFrame, service: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the service's lines once: the report per file, and the data rows of the valid files.
+
+    The parsed rows are stored in ``folder``, so that the whole-file check and the load both start from them. Rows have
+    ``path``, ``line_no``, ``filename`` and the raw columns.
+    """
+    parsed = materialize_table(parse_lines(lines, service), folder)
+    report = file_report(parsed).checkpoint(eager=True)
+    valid = report.where("valid").select("path")
+    rows = parsed.where(F.col("line_no") > 1).join(valid, "path", "left_semi")
+    return report, rows.select(
+        "path", "line_no", file_name(F.col("path")).alias("filename"), *RAW_BY_SERVICE[service].fieldNames()
+    )

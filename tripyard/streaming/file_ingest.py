@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripyard.operators.merges import first_file_rows
 from tripyard.plans import landing
-from tripyard.schemas import RAW_BY_SERVICE, landing_columns
+from tripyard.schemas import RAW_BY_SERVICE
+from tripyard.session import run_dir
 from tripyard.sources import delivered
 
 log = logging.getLogger(__name__)
@@ -34,17 +34,10 @@ def csv_batch_merger(table: landing.LandingTable, service: str, prefix: str):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         lines = delivered.number_lines(batch, prefix).checkpoint(eager=True)
-        report = delivered.validate_files(lines).checkpoint(eager=True)
+        report, rows = delivered.checked_rows(lines, service, run_dir(table.spark, "parsed"))
         for row in report.where(~F.col("valid")).collect():
             log.warning("batch %d: rejected %s, first bad line %s", batch_id, row["path"], row["first_bad_line"])
-        rows = delivered.valid_rows(lines, service, report)
-        stamped = rows.withColumns(
-            {
-                "unique_row_id": landing.fingerprint(service),
-                "_order": F.struct(delivered.month_key_of(F.col("path")), F.col("path")),
-            }
-        )
-        table.append(first_file_rows(stamped, F.col("_order")).select(*landing_columns(service)))
+        table.append(landing.first_delivered(rows, service))
 
     return merge
 
