@@ -130,3 +130,13 @@ def test_refreshed_marts_equal_a_full_rebuild(spark):
     assert _rows(vendors) == _rows(warehouse.dim_vendors(fact))
     assert _rows(mart) == _rows(warehouse.monthly_zone_revenue(fact))
     assert mart.where(F.col("revenue_month").isNull()).count() == 1
+
+
+def test_full_refresh_takes_back_what_later_runs_missed(spark):
+    zones_dim = warehouse.dim_zones(zones(spark))
+    path = run_dir(spark, "refresh-all") + "/fact"
+    incremental.run_fact(spark, _clean(spark, [_minute("10:00:00"), _minute("12:00:00")]), zones_dim, path)
+    every = _clean(spark, [_minute("09:00:00"), _minute("12:00:00"), {"tpep_pickup_datetime": None}])
+    assert incremental.run_fact(spark, every, zones_dim, path).count() == 2
+    refreshed = incremental.run_fact(spark, every, zones_dim, path, full_refresh=True)
+    assert _rows(refreshed) == _rows(warehouse.fact_trips(every, zones_dim)) and refreshed.count() == 3

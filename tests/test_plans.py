@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tripyard.plans import jobs, landing
+from tripyard.plans import incremental, jobs, landing
 from tripyard.sources.tables import read_table
 
 
@@ -78,3 +78,28 @@ def test_landing_months_are_written_as_contiguous_slices(spark, sf0001):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(months) > tasks
     assert len(files) <= len(months) + tasks - 1, (len(files), len(months))
+
+
+def _scans(df):
+    """What the Parquet scans of a plan push down, one line per scan."""
+    session = df.sparkSession
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(df)
+    finally:
+        session.conf.unset("spark.sql.maxMetadataStringLength")
+    return [line for line in plan.splitlines() if "FileScan parquet" in line and "pickup_datetime" in line]
+
+
+def test_monthly_files_are_picked_by_name_in_the_scan(spark, sf0001):
+    yellow = read_table(spark, sf0001, "yellow_trips")
+    early = incremental.rows_through(yellow, "2019-02")
+    (scan,) = _scans(early.select("tpep_pickup_datetime"))
+    assert "In(filename, [yellow_tripdata_2019-01.csv,yellow_tripdata_2019-02.csv])" in scan
+    assert early.count() == yellow.where("filename < 'yellow_tripdata_2019-03'").count() > 0
+
+
+def test_marts_of_a_period_read_only_its_trips(spark, sf0001):
+    for df in (jobs.trips_in_month(spark, sf0001), jobs.best_zone_of_year(spark, sf0001)):
+        scans = _scans(df)
+        assert scans and all("GreaterThanOrEqual" in s and "LessThan(" in s for s in scans)

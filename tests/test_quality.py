@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tripyard.plans import jobs, quality
+from tripyard.plans import build, jobs, quality
+from tripyard.session import run_dir
 
 
 def test_suite_reports_34_rules_and_the_expected_failures(spark, sf001):
@@ -50,3 +51,11 @@ def test_approx_distinct_within_bound(spark, sf001):
     est = jobs.approx_distinct_pickup_locations(spark, sf001).first()["estimate"]
     exact = read_table(spark, sf001, "yellow_trips").agg(F.count_distinct("PULocationID")).first()[0]
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_the_status_of_a_build_outlasts_it(spark, sf0001):
+    out = run_dir(spark, "judged-build")
+    result = build.build_warehouse(spark, jobs.raw_feeds(spark, sf0001), out)
+    stored = spark.read.parquet(f"{out}/data_test_report")
+    assert build.run_status(spark, out) == result.status == "failed"
+    assert stored.count() == 34 and stored.where("status = 'fail'").count() == len(result.failed)

@@ -1,6 +1,6 @@
 """Column functions: every one returns a native ``Column`` so no row passes through Python."""
 
-from tripyard.functions.casts import lenient_int, money, safe_cast, strict_int
+from tripyard.functions.casts import lenient_int, money, strict_int
 from tripyard.functions.keys import (
     SURROGATE_NULL,
     plain_number_text,
@@ -9,7 +9,7 @@ from tripyard.functions.keys import (
     timestamp_text,
 )
 from tripyard.functions.labels import VENDOR_NAMES, fill_default, vendor_name
-from tripyard.functions.timeparts import day_of, duration_minutes, month_number, month_of, year_of
+from tripyard.functions.timeparts import day_of, duration_minutes, month_of
 
 __all__ = [
     "SURROGATE_NULL",
@@ -19,14 +19,11 @@ __all__ = [
     "fill_default",
     "lenient_int",
     "money",
-    "month_number",
     "month_of",
     "plain_number_text",
     "row_fingerprint",
-    "safe_cast",
     "strict_int",
     "surrogate_key",
     "timestamp_text",
     "vendor_name",
-    "year_of",
 ]

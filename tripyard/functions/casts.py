@@ -34,14 +34,3 @@ def strict_int(col: Column, name: str = "value") -> Column:
 def money(col: Column) -> Column:
     """Exact three-place decimal of a money or distance value (1.55 stays 1.550)."""
     return col.cast(MONEY)
-
-
-def safe_cast(col: Column, type_name: str, strict: bool = False) -> Column:
-    """Cast that yields NULL on a bad value, or raises when ``strict``."""
-    if strict:
-        converted = col.try_cast(type_name)
-        return F.when(
-            col.isNotNull() & converted.isNull(),
-            F.raise_error(F.concat(F.lit(f"cannot cast to {type_name}: "), col.cast("string"))),
-        ).otherwise(converted)
-    return col.try_cast(type_name)

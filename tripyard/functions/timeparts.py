@@ -43,13 +43,3 @@ def day_of(ts: Column) -> Column:
 def month_of(ts: Column) -> Column:
     """First day of the timestamp's month, as a date."""
     return F.trunc(ts.cast("date"), "month")
-
-
-def year_of(d: Column) -> Column:
-    """Calendar year of a date."""
-    return F.year(d)
-
-
-def month_number(d: Column) -> Column:
-    """Month number (1 to 12) of a date."""
-    return F.month(d)

@@ -1,42 +1,23 @@
 """Reusable relational operators over DataFrames."""
 
-from tripyard.operators.aggregates import (
-    approx_distinct,
-    count_distinct,
-    count_rows,
-    distinct_rows,
-    group_max,
-    group_sum,
-    mean_as_double,
-)
+from tripyard.operators.aggregates import mean_as_double
 from tripyard.operators.filters import (
     dev_window,
-    filter_between,
     filter_calendar,
-    filter_compare,
     filter_not_null,
     filter_time_range,
 )
-from tripyard.operators.joins import checked_broadcast, join_inner_lookup, join_left_default, join_zone_roles
+from tripyard.operators.joins import checked_broadcast, join_left_default, join_zone_roles
 from tripyard.operators.setops import union_all
 from tripyard.operators.topk import top_k
 from tripyard.operators.windows import keep_first
 
 __all__ = [
-    "approx_distinct",
     "checked_broadcast",
-    "count_distinct",
-    "count_rows",
     "dev_window",
-    "distinct_rows",
-    "filter_between",
     "filter_calendar",
-    "filter_compare",
     "filter_not_null",
     "filter_time_range",
-    "group_max",
-    "group_sum",
-    "join_inner_lookup",
     "join_left_default",
     "join_zone_roles",
     "keep_first",

@@ -24,24 +24,11 @@ def filter_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
-def filter_compare(df: DataFrame, *conditions: F.Column) -> DataFrame:
-    """Rows meeting every condition (``=``, ``<``, ``<=`` tests on numbers, strings or times)."""
-    cond = F.lit(True)
-    for c in conditions:
-        cond = cond & c
-    return df.where(cond)
-
-
 def filter_time_range(df: DataFrame, ts: str, start, end) -> DataFrame:
     """Half-open range ``[start, end)``; NULL times drop out."""
     return df.where((F.col(ts) >= _ts(start)) & (F.col(ts) < _ts(end)))
 
 
-def filter_between(df: DataFrame, ts: str, lo, hi) -> DataFrame:
-    """Closed range ``[lo, hi]``; a date bound means midnight at its start."""
-    return df.where(F.col(ts).between(_ts(lo), _ts(hi)))
-
-
 def filter_calendar(df: DataFrame, ts: str, year: int, month: int | None = None, day: int | None = None) -> DataFrame:
     """One calendar year, month or day, expressed as a half-open range so it reaches the scan."""
     if month is None:

@@ -20,11 +20,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def join_inner_lookup(df: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
-    """Inner equi-join with a lookup; rows without a match drop out."""
-    return df.join(checked_broadcast(lookup), on, "inner")
-
-
 def join_left_default(
     df: DataFrame,
     lookup: DataFrame,

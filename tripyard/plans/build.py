@@ -3,7 +3,8 @@
 ``build_warehouse`` stages the feeds, unions and cleans the trips, builds the
 zone dimension, checks the fact against its declared contract before writing
 it, builds the vendor dimension and the revenue mart, and finally runs the 34
-declared data tests. Each model is written to its own folder below ``out_dir``
+declared data tests, whose report is stored beside the models with the run's
+status. Each model is written to its own folder below ``out_dir``
 and read back, so every later step starts from stored files.
 """
 
@@ -56,6 +57,14 @@ class BuildResult:
         return "failed" if self.failed else "passed"
 
 
+REPORT = "data_test_report"
+
+
+def run_status(spark: SparkSession, out_dir: str) -> str:
+    """'passed' or 'failed' of the build stored below ``out_dir``, for jobs that start after it."""
+    return spark.read.parquet(f"{out_dir}/{REPORT}").agg(F.max("run_status")).first()[0]
+
+
 def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Check the fact against its contract, write it partitioned by pick-up month, read it back.
 
@@ -92,7 +101,8 @@ def build_warehouse(spark: SparkSession, raw: RawFeeds, out_dir: str, window: tu
                     store_staging: bool = True) -> BuildResult:
     """Build, store and test the star schema below ``out_dir``.
 
-    ``window`` is the optional development window on pick-up times. With
+    Every rule's outcome and the run's status are stored as ``data_test_report``;
+    ``run_status`` reads the status back. ``window`` is the optional development window on pick-up times. With
     ``fail_on_test_failure`` a failing data test raises ``DataTestFailure``
     after everything is written; otherwise the failures are in the result.
     With ``store_staging=False`` the staged feeds and their union stay views
@@ -131,7 +141,8 @@ def build_warehouse(spark: SparkSession, raw: RawFeeds, out_dir: str, window: tu
     result = BuildResult(tables=t)
     if run_tests:
         tables = dict(t, payment_types=raw.payment_types)
-        result.report = quality.check_suite(spark, tables)
+        report = quality.with_run_status(quality.check_suite(spark, tables))
+        result.report = materialize_table(report, f"{out_dir}/{REPORT}")
         result.failed = quality.failed_rules(result.report)
         for table, test, columns, n in result.failed:
             log.warning("data test failed: %s %s(%s): %d", table, test, columns, n)

@@ -268,14 +268,14 @@ def warehouse_build_result(spark: SparkSession, root: str, window: tuple | None
 
 
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse and report every declared data test."""
-    return warehouse_build_result(spark, root).report
+    """Build the warehouse and report every declared data test; the stored report also holds the run's status."""
+    return warehouse_build_result(spark, root).report.drop("run_status")
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """Build, store and test the whole star schema; return the stored revenue mart.
 
-    Failing data tests are logged and kept on the build result; use
+    Failing data tests are logged, and the stored report says that the run failed; use
     ``build.build_warehouse(..., fail_on_test_failure=True)`` to stop on them.
     """
     result = warehouse_build_result(spark, root)

@@ -20,11 +20,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read trip Parquet files or folders."""
-    return spark.read.parquet(*paths)
-
-
 def scan_source(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """Read a named raw table registered in the catalog, such as ``raw.green_trips``."""
     return spark.table(f"{namespace}.{name}")
