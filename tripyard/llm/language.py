@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.operators import checked_broadcast
+
 UNKNOWN = "und"
 _LONGEST = 5
 _PROFILE = 300  # n-grams in a profile
@@ -141,9 +143,10 @@ def learn(labelled: DataFrame, max_documents: int = 4000) -> Profiles:
     Rows without text or language are skipped; a language whose texts have no letter is not learned.
     """
     usable = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = usable.groupBy("lang").agg((F.lit(float(max_documents)) / F.count("*")).alias("share"))
+    counted = labelled.where("lang is not null").groupBy("lang")
+    share = counted.agg((F.lit(float(max_documents)) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = usable.join(share, "lang").where(drawn < F.col("share"))
+    sample = usable.join(checked_broadcast(share), "lang").where(drawn < F.col("share"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
     best = _counted(sample).withColumn("rank", F.row_number().over(by_count) - 1).where(F.col("rank") < _PROFILE)
     rows = best.select("lang", "ngram", "rank").toPandas()
