@@ -23,7 +23,8 @@ _LENGTHS = (3, 4, 5, 6)
 _PIECE = 1 << 16  # characters hashed at a time, so that a long text needs no more memory
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = 20
-_PENALTY = 10.0  # holds down the weights
+# Holds down the weights. This and the number of features gave the best F1 in cross-validation inside training labels.
+_PENALTY = 3.0
 
 
 @dataclass(frozen=True)
@@ -106,15 +107,16 @@ def _fitted(values: np.ndarray, rows: np.ndarray, columns: np.ndarray, labels: n
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_features: int = 10_000, min_count: int = 5
+    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_features: int = 2_500, min_count: int = 5
 ) -> Model:
     """Fit a model to ``docs`` (``doc_id, text``) with ``labels`` (``doc_id, label``, 1 for toxic, else 0).
 
     At most ``max_documents`` labelled documents are used, those with the smallest hash of their id. Null labels and
-    ids are skipped. Features in fewer than ``min_count`` documents are left out; of the others those that tell the
-    classes apart best are kept. With one class only, or no labels, every text gets the share of toxic labels.
+    ids are skipped; of several labels for one id the largest counts. Features in fewer than ``min_count`` documents
+    are left out; of the others those that tell the classes apart best are kept. With one class only, or no labels,
+    every text gets the share of toxic labels.
     """
-    usable = labels.where("doc_id is not null and label is not null").dropDuplicates(["doc_id"])
+    usable = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     # The labels are few by their limit, so they go to the texts; only labelled texts are stored, and read from there.
     labelled = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), "labelled")
