@@ -2,23 +2,39 @@
 
 A text is the set of its paragraph digests. Each digest is folded by exclusive or into three cells of a small table.
 Subtracting the tables of two versions cancels what they share; peeling the cells that hold a single digest then
-recovers the digests that differ. If cells are left over, the digests are dealt to several tables that grow until
-peeling succeeds. All of it is column expressions.
+recovers the digests that differ. If cells are left over, the comparison is repeated with more cells: the digests are
+dealt to parts with a table each, and the tables of parts that fail again grow. All of it is column expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A paragraph ends at a line end, or after a word whose hash is a multiple of 12: such places depend on no punctuation and
 # on nothing before them, so they stay where they are when other words change. Letters of scripts without spaces are words.
 # Repeated words and long strings may have no such place: what is left is cut every 100 characters.
-_WORD_END = r"(?<=[\s\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# These are Thai and Lao, Burmese, Khmer, Japanese and Chinese, as ranges, which are found faster than names of scripts.
+_WORD_END = (
+    r"(?<=[\s\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}])"
+)
 _WORDS_A_PARAGRAPH = 12
+_CHECK = 0xFFFF  # the bits of a digest that are a check sum of the others: they tell one digest from several folded into one
 _SLOTS = 8  # cells in each of the three ranges of the smallest table
-_PEELING_ROUNDS = 6
-_DIGESTS_A_TABLE = 7
+_LARGER = (8, 32, 256, 4096)  # the same for the tables of a part, tried in turn
+_PEELING_ROUNDS = 10
+_DIGESTS_A_PART = 7
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _check_sum(value: Column) -> Column:
+    return F.xxhash64(value.bitwiseAND(~_CHECK)).bitwiseAND(_CHECK)
 
 
 def digests(text: Column) -> Column:
@@ -28,106 +44,108 @@ def digests(text: Column) -> Column:
         F.xxhash64(F.rtrim(word)) % _WORDS_A_PARAGRAPH == 0, F.concat(word, F.lit("\n"))
     ).otherwise(word))
     found = F.regexp_extract_all(F.array_join(cut, ""), F.lit(r"[^\n]{1,100}"), F.lit(0))
-    return F.array_distinct(F.transform(found, lambda paragraph: F.xxhash64(paragraph)))
-
-
-def _slot(digest: Column, cell: Column, slots: int) -> Column:
-    """Whether a digest belongs into a cell: each third of the table looks at other bits of the digest."""
-    third = F.floor(cell / slots).cast("int")
-    bits = F.when(third == 0, digest).when(third == 1, F.shiftright(digest, 13)).otherwise(F.shiftright(digest, 26))
-    return bits.bitwiseAND(slots - 1) == cell % slots
+    hashes = F.transform(found, lambda paragraph: F.xxhash64(paragraph))
+    return F.array_distinct(F.transform(hashes, lambda value: value.bitwiseAND(~_CHECK).bitwiseOR(_check_sum(value))))
 
 
-def _pair(key: Column, check: Column) -> Column:
-    return F.struct(key.alias("key"), check.alias("check"))
+def _slot(digest: Column, third: int, slots: int) -> Column:
+    """The cell of a digest in one third of the table: each third looks at other bits."""
+    return F.shiftright(digest, 16 + 13 * third).bitwiseAND(slots - 1)
 
 
-def _fold(found: Column, start: Column) -> Column:
-    return F.aggregate(found, start, lambda cell, digest: _pair(
-        cell["key"].bitwiseXOR(digest), cell["check"].bitwiseXOR(F.xxhash64(digest))
-    ))
+def _folded(cells: Column, found: Column, third: int, slots: int) -> Column:
+    """One third of a table with more digests folded in; folding in a digest again takes it out."""
+    return F.transform(cells, lambda cell, place: F.aggregate(found, cell, lambda total, digest: F.when(
+        _slot(digest, third, slots) == place, total.bitwiseXOR(digest)
+    ).otherwise(total)))
 
 
 def table(found: Column, slots: int = _SLOTS) -> Column:
-    """The cells of a sketch: the digests in each cell, and their check sums, folded by exclusive or."""
-    empty = _pair(F.lit(0).cast("long"), F.lit(0).cast("long"))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(3 * slots - 1)),
-        lambda cell: _fold(F.filter(found, lambda digest: _slot(digest, cell, slots)), empty),
-    )
+    """The three ranges of cells of a sketch."""
+    empty = F.array_repeat(F.lit(0).cast("long"), slots)
+    return F.struct(*[_folded(empty, found, third, slots).alias(f"cells{third}") for third in range(3)])
 
 
 def peeled(left: Column, right: Column, slots: int = _SLOTS) -> Column:
-    """How many digests differ between two tables of one size; null if peeling gets stuck."""
-    difference = F.zip_with(left, right, lambda a, b: _pair(
-        a["key"].bitwiseXOR(b["key"]), a["check"].bitwiseXOR(b["check"])
-    ))
+    """The digests that differ between two tables of one size; null if peeling gets stuck."""
+    names = [f"cells{third}" for third in range(3)]
+    start = F.struct(
+        *[F.zip_with(left[name], right[name], lambda a, b: a.bitwiseXOR(b)).alias(name) for name in names],
+        F.array().cast("array<long>").alias("found"), F.lit(True).alias("more"),
+    )
 
-    def peel(state: Column, _: Column) -> Column:
-        single = F.array_distinct(F.transform(
-            F.filter(state["cells"], lambda c: (c["key"] != 0) & (F.xxhash64(c["key"]) == c["check"])), lambda c: c["key"]
+    def single(state: Column, third: int) -> Column:
+        return F.filter(state[names[third]], lambda cell, place: (
+            (cell != 0) & (_slot(cell, third, slots) == place) & (_check_sum(cell) == cell.bitwiseAND(_CHECK))
         ))
-        # The recovered digests come along in the state, so that each round finds them once.
-        cells = F.transform(state["cells"], lambda cell, i: _fold(
-            F.filter(state["single"], lambda digest: _slot(digest, i, slots)), cell
-        ))
-        return F.when(F.size(state["single"]) > 0, F.struct(
-            cells.alias("cells"), F.array().cast("array<long>").alias("single"),
-            (state["found"] + F.size(state["single"])).alias("found"),
-        )).otherwise(F.struct(state["cells"].alias("cells"), single.alias("single"), state["found"].alias("found")))
 
-    start = F.struct(
-        difference.alias("cells"), F.array().cast("array<long>").alias("single"), F.lit(0).alias("found")
-    )
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(2 * _PEELING_ROUNDS)), start, peel,
-        lambda state: F.when(
-            F.forall(state["cells"], lambda c: (c["key"] == 0) & (c["check"] == 0)), state["found"]
-        ),
-    )
+    def peel(state: Column, _: Column) -> Column:
+        singles = F.array_distinct(F.concat(*[single(state, third) for third in range(3)]))
+        return F.when(state["more"], _bound(singles, lambda digests_: F.struct(
+            *[_folded(state[name], digests_, third, slots).alias(name) for third, name in enumerate(names)],
+            F.concat(state["found"], digests_).alias("found"), (F.size(digests_) > 0).alias("more"),
+        ))).otherwise(state)
+
+    def result(state: Column) -> Column:
+        empty = F.forall(F.concat(*[state[name] for name in names]), lambda cell: cell == 0)
+        # Several digests that pass for one by chance are taken out twice: such a result does not count.
+        return F.when(empty & (F.size(F.array_distinct(state["found"])) == F.size(state["found"])), state["found"])
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_ROUNDS)), start, peel, result)
 
 
 def sketch(text: Column) -> Column:
     """What comparisons need of a text: its paragraph digests and their smallest table."""
-    return F.transform(F.array(digests(text)), lambda found: F.struct(
-        found.alias("digests"), table(found).alias("cells")
-    ))[0]
+    return _bound(digests(text), lambda found: F.struct(found.alias("digests"), table(found).alias("cells")))
 
 
-def differing(left: Column, right: Column) -> Column:
-    """How many paragraph digests only one of two texts has, recovered from their sketches.
+def _dealt(pair: Column, count: Column) -> Column:
+    """The digests ``a`` and ``b`` of two texts in ``count`` parts by their remainders."""
+
+    def part(number: Column) -> Column:
+        return F.struct(*[
+            F.filter(pair[side], lambda digest: F.pmod(digest, count) == number).alias(side) for side in ("a", "b")
+        ])
+
+    return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), part)
 
-    The smallest tables are tried first. On failure the digests are dealt to as many tables as they need, and any of
-    those that still fails is made two, four and eight times as large. Pass columns that hold sketches: an expression
-    would be evaluated anew for every use.
+
+def _part_differing(part: Column) -> Column:
+    """The digests that differ in one part: tables grow until peeling succeeds.
+
+    Two digests that share their cells in the largest table as well, which takes 36 equal bits, are compared directly.
     """
-    a, b = left["digests"], right["digests"]
-    count = F.greatest(F.lit(1), F.ceil((F.size(a) + F.size(b)) / _DIGESTS_A_TABLE)).cast("int")
+    a, b = part["a"], part["b"]
+    tries = [
+        _bound(F.struct(table(a, slots).alias("a"), table(b, slots).alias("b")), lambda t: peeled(t["a"], t["b"], slots))
+        for slots in _LARGER
+    ]
+    return F.coalesce(*tries, F.concat(F.array_except(a, b), F.array_except(b, a)))
 
-    def own(found: Column, number: Column) -> Column:
-        return F.filter(found, lambda digest: F.pmod(F.shiftright(digest, 39), count) == number)
 
-    def count_part(part: Column) -> Column:
-        x, y = part["a"], part["b"]
-        tries = [peeled(table(x, _SLOTS << k), table(y, _SLOTS << k), _SLOTS << k) for k in range(4)]
-        return F.coalesce(*tries, F.size(x) + F.size(y))
+def differing(left: Column, right: Column) -> Column:
+    """The paragraph digests that only one of two texts has, recovered from their sketches, in no special order.
 
-    # Each part's digests are picked once, before its tables are built from them.
-    parts = F.transform(
-        F.sequence(F.lit(0), count - 1), lambda number: F.struct(own(a, number).alias("a"), own(b, number).alias("b"))
-    )
-    return F.coalesce(
-        peeled(left["cells"], right["cells"]),
-        F.aggregate(F.transform(parts, count_part), F.lit(0), lambda total, n: total + n),
-    )
+    The smallest tables are tried first. On failure the digests are dealt to parts of about seven, in two steps by
+    odd numbers next to each other, so that the work does not grow with the square of the length. Pass columns that
+    hold sketches: an expression would be evaluated anew for every use.
+    """
+    both = F.struct(left["digests"].alias("a"), right["digests"].alias("b"))
+    parts = (F.size(left["digests"]) + F.size(right["digests"])) / _DIGESTS_A_PART
+    odd = F.floor(F.sqrt(parts) / 2) * 2 + 1
+    larger = _bound(odd, lambda count: F.flatten(F.transform(
+        _dealt(both, count), lambda pair: F.flatten(F.transform(_dealt(pair, count + 2), _part_differing))
+    )))
+    return F.coalesce(peeled(left["cells"], right["cells"]), larger)
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Share of paragraphs that two sketched texts have in common, from 0 to 1; two empty texts are alike."""
     total = F.size(left["digests"]) + F.size(right["digests"])
-    return F.when(total == 0, 1.0).otherwise(1 - differing(left, right) / total)
+    return F.when(total == 0, 1.0).otherwise(1 - F.size(differing(left, right)) / total)
 
 
 def fingerprint(of: Column) -> Column:
     """The smallest table of a sketched text as a string: equal texts have equal fingerprints."""
-    return F.array_join(F.transform(of["cells"], lambda cell: F.hex(cell["key"])), ".")
+    cells = F.concat(*[of["cells"][f"cells{third}"] for third in range(3)])
+    return F.array_join(F.transform(cells, lambda cell: F.hex(cell)), ".")
