@@ -103,9 +103,10 @@ def mixed(measured: DataFrame, plan: list[Share], seed: int) -> DataFrame:
     ``measured`` has ``doc_id, source, size`` and any other columns. ``pieces`` lists ``shard, first, words``: the
     mix takes ``words`` words of the document from word ``first`` (0 is the first) into that shard. It is empty for
     documents that the mix leaves out. Documents are ordered by a seeded hash of their id, so reruns agree; repeated
-    rows stand side by side and are taken separately.
+    rows stand side by side and are taken separately. Columns that already have the name of an added one are replaced.
     """
     spark = measured.sparkSession
+    measured = measured.drop("source_size", "target", "pieces")
     table = spark.createDataFrame(
         [(i, s.source, s.size, float(s.target), list(s.cuts)) for i, s in enumerate(plan)],
         "_no int, _source string, source_size long, target double, _cuts array<long>",
