@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tripyard.plans import landing
+from tripyard.plans import jobs, landing
 from tripyard.session import run_dir
 from tripyard.sources import csvfiles, delivered
 
@@ -56,6 +56,18 @@ def test_bad_lines(spark, line):
     assert (report["valid"], report["first_bad_line"], report["lines"]) == (False, 3, 3)
 
 
+def test_default_file_is_the_first_that_may_load(spark):
+    bad = GOOD.replace(",1,1.5,", ",bad,1.5,", 1)
+    files = {f"{folder}/yellow_tripdata_2019-05.csv": [HEADER, line] for folder, line in (("a", bad), ("b", GOOD), ("c", GOOD))}
+    root = tempfile.mkdtemp(prefix="delivered-")
+    _lines(spark, files).write.parquet(f"{root}/trip_csv_lines.parquet")
+    assert [r["VendorID"] for r in jobs.monthly_file_ingest(spark, root).collect()] == ["1"]
+    with pytest.raises(delivered.InvalidFile):
+        jobs.monthly_file_ingest(spark, root, path="a/yellow_tripdata_2019-05.csv")
+    only_bad = _lines(spark, {"a/yellow_tripdata_2019-05.csv": [HEADER, bad]})
+    assert jobs.first_loadable_path(only_bad, "yellow") == "a/yellow_tripdata_2019-05.csv"
+
+
 def test_invalid_file_loads_nothing(spark):
     lines = _lines(spark, {"d/yellow_tripdata_2019-05.csv": [HEADER, GOOD, GOOD.replace(",1,1.5,", ",bad,1.5,", 1)]})
     table = landing.LandingTable(spark, run_dir(spark, "csv-bad"), "yellow")

@@ -346,9 +346,16 @@ def first_path(lines: DataFrame, service: str) -> str | None:
     return row[0]
 
 
+def first_loadable_path(lines: DataFrame, service: str) -> str | None:
+    """The first delivered path of a service, by name, whose file may load; the first of all if none may."""
+    report = delivered.file_report(delivered.parse_lines(lines, service))
+    row = report.agg(F.coalesce(F.min(F.when(F.col("valid"), F.col("path"))), F.min("path"))).first()
+    return row[0]
+
+
 def _monthly_file_ingest(spark: SparkSession, root: str, service: str, path: str | None) -> DataFrame:
     lines = _t(spark, root, "trip_csv_lines")
-    path = path or first_path(lines, service)
+    path = path or first_loadable_path(lines, service)
     table = landing.LandingTable(spark, run_dir(spark, f"{service}-ingest"), service)
     for _ in range(2):
         landing.ingest_delivered(spark, lines, service, table, paths=[path])
@@ -356,12 +363,12 @@ def _monthly_file_ingest(spark: SparkSession, root: str, service: str, path: str
 
 
 def monthly_file_ingest(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Ingest one yellow file twice into a new landing table; the second load adds nothing."""
+    """Ingest one yellow file, by default the first that may load, twice into a new table; the second load adds nothing."""
     return _monthly_file_ingest(spark, root, "yellow", path)
 
 
 def green_monthly_file_ingest(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Ingest one green file twice into a new landing table; the second load adds nothing."""
+    """Ingest one green file, by default the first that may load, twice into a new table; the second load adds nothing."""
     return _monthly_file_ingest(spark, root, "green", path)
 
 

@@ -39,8 +39,8 @@ _DEPENDS = {
     "yellow_csv_rows": ["delivered_lines", "delivered_line_checks"],
     "green_csv_rows": ["delivered_lines", "delivered_line_checks"],
     "multi_month_backfill": ["yellow_csv_rows"],
-    "monthly_file_ingest": ["delivered_lines", "yellow_csv_rows"],
-    "green_monthly_file_ingest": ["delivered_lines", "green_csv_rows"],
+    "monthly_file_ingest": ["csv_file_validation", "yellow_csv_rows"],
+    "green_monthly_file_ingest": ["csv_file_validation", "green_csv_rows"],
     "insert_only_merge": ["row_fingerprint"],
     "high_water_filter": ["fact_trips"],
     "check_suite": ["fact_trips", "dim_zones", "dim_vendors", "monthly_zone_revenue"],
