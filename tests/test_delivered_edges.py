@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +94,17 @@ def test_huge_numbers_have_their_shortest_text(spark):
     texts = {2e23: "2" + "0" * 23, -1e23: "-1" + "0" * 23, 1.2345678901234567e22: "12345678901234568000000", 5e-4: "0.0005"}
     df = spark.createDataFrame([(v,) for v in texts], "v double").select("v", plain_number_text(F.col("v")))
     assert {r[0]: r[1] for r in df.collect()} == texts
+
+
+def test_a_green_file_loads_in_compiled_code(spark):
+    # A made-up file. Without the fallback, a query whose compiled code is too long fails.
+    line = "2,2019-01-05 10:00:00,2019-01-05 10:20:00,N,1,74,75,1,2.5,10000000,0,0.5,0,0,,0.3,12.3,1,1,0"
+    lines = spark.createDataFrame([("a/green_tripdata_2019-01.csv", i, line) for i in (1, 2)], "path string, line_no int, line string")
+    table = landing.LandingTable(spark, run_dir(spark, "green-compiled"), "green")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        landing.ingest_delivered(spark, lines, "green", table)
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+    key = hashlib.md5(b"22019-01-05 10:00:002019-01-05 10:20:007475100000002.5").hexdigest()
+    assert [r["unique_row_id"] for r in table.read().collect()] == [key]
