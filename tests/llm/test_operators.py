@@ -168,6 +168,18 @@ def test_lines_with_a_changed_word_go(spark):
     assert sum(r["n_dropped"] for r in rows[1::2]) >= 0.9 * len(texts) / 2
 
 
+def test_every_line_of_a_group_meets_those_of_others(spark):
+    # Lines 1 and 2 are one group; only line 2 has a length that line 3 can be similar to. Line 4 is tiny and line 5 is not.
+    sample = 1 + (2 << 16) + (3 << 32)
+    rows = [(7, 1, 50, sample, 2, 1), (7, 2, 60, sample, 2, 1), (7, 3, 70, sample, 2, 3),
+            (8, 4, 15, 9, 100, 4), (8, 5, 17, 9, 100, 5)]
+    grouped = spark.createDataFrame(rows, "run long, line long, n_chars int, low long, size long, root long").withColumn(
+        "high", F.lit(0).cast("long")
+    )
+    found = [{tuple(r) for r in lines.pairs_apart(grouped, 0.8, every).collect()} for every in (False, True)]
+    assert found == [{(4, 5)}, {(2, 3)}]
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(90, 95), (95, 90), (7, 7), (None, 3)], "a long, b long")
     found = {r["node"]: r["root"] for r in components(edges).collect()}
