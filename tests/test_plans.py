@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
-from tripyard.plans import incremental, jobs, landing
+from tripyard.plans import incremental, jobs, landing, warehouse
+from tripyard.session import run_dir
 from tripyard.sources.tables import read_table
 
 
@@ -103,3 +105,15 @@ def test_marts_of_a_period_read_only_its_trips(spark, sf0001):
     for df in (jobs.trips_in_month(spark, sf0001), jobs.best_zone_of_year(spark, sf0001)):
         scans = _scans(df)
         assert scans and all("GreaterThanOrEqual" in s and "LessThan(" in s for s in scans)
+
+
+def test_stored_fact_is_shuffled_once(spark, sf0001):
+    raw = jobs.raw_feeds(spark, sf0001)
+    clean = incremental.clean_trips_from(raw.green, raw.yellow, raw.payment_types)
+    plan = _plan(warehouse.fact_trips(clean, warehouse.dim_zones(raw.zones)))
+    assert plan.count("Exchange rangepartitioning(pickup_datetime") == 1 and "Exchange hashpartitioning" not in plan
+    folder = run_dir(spark, "one-shuffle") + "/fact"
+    incremental.run_fact(spark, clean, warehouse.dim_zones(raw.zones), folder, by_time=True)
+    files = list(Path(folder).glob("pickup_month=*/*.parquet"))
+    months = {file.parent for file in files}
+    assert len(files) <= len(months) + 8, "a month must be stored as few files"

@@ -65,18 +65,21 @@ def run_status(spark: SparkSession, out_dir: str) -> str:
     return spark.read.parquet(f"{out_dir}/{REPORT}").agg(F.max("run_status")).first()[0]
 
 
-def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_fact(fact: DataFrame, path: str, mode: str = "overwrite", by_time: bool = False) -> DataFrame:
     """Check the fact against its contract, write it partitioned by pick-up month, read it back.
 
     A fact whose columns differ from the contract raises before anything is
-    written, so an existing table stays as it was.
+    written, so an existing table stays as it was. ``by_time`` says that the
+    fact's partitions are already slices by pick-up time: they are written as
+    they are, which saves a shuffle of the whole fact.
     """
     require_contract(fact, FACT_CONTRACT)
     partitioned = fact.withColumn(FACT_PARTITION, month_of(F.col("pickup_datetime")))
     # Range-partitioning on (month, trip_id) gives each task a contiguous slice of one or two months, so a month
     # is stored as (its size / partition size) files instead of one small file per task; trip_id, an MD5,
     # spreads a busy month evenly over tasks.
-    writer = partitioned.repartitionByRange(FACT_PARTITION, "trip_id").write.mode(mode).partitionBy(FACT_PARTITION)
+    laid_out = partitioned if by_time else partitioned.repartitionByRange(FACT_PARTITION, "trip_id")
+    writer = laid_out.write.mode(mode).partitionBy(FACT_PARTITION)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path)

@@ -93,20 +93,24 @@ def _in_months(months: list) -> F.Column:
 
 
 def run_fact(spark: SparkSession, clean: DataFrame, zones_dim: DataFrame, path: str,
-             full_refresh: bool = False) -> DataFrame:
-    """One run of the incremental fact: a full build the first time (or on refresh), else a merge."""
+             full_refresh: bool = False, by_time: bool = False) -> DataFrame:
+    """One run of the incremental fact: a full build the first time (or on refresh), else a merge.
+
+    ``by_time`` says that the partitions of ``clean`` are slices by pick-up time, as ``clean_trips_from`` leaves them.
+    """
     current = build.read_fact(spark, path) if fact_exists(spark, path) else None
     mark = None if (current is None or full_refresh) else high_water_mark(current, "pickup_datetime")
     if mark is None and (current is None or full_refresh or current.limit(1).count() == 0):
-        return build.write_fact(warehouse.fact_trips(clean, zones_dim), path)
+        return build.write_fact(warehouse.fact_trips(clean, zones_dim), path, by_time=by_time)
     fresh = high_water_filter(clean, "pickup_datetime", mark)
     return upsert_fact(spark, path, warehouse.fact_trips(fresh, zones_dim))
 
 
 def clean_trips_from(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: DataFrame) -> DataFrame:
-    """Clean trips from raw (or landing) green and yellow rows."""
+    """Clean trips from raw (or landing) green and yellow rows, every partition a slice by pick-up time."""
     return warehouse.trips_clean(
-        warehouse.trips_unioned(staging.stage_green(green_raw), staging.stage_yellow(yellow_raw)), payment_types
+        warehouse.trips_unioned(staging.stage_green(green_raw), staging.stage_yellow(yellow_raw)), payment_types,
+        by_time=True,
     )
 
 
@@ -168,7 +172,7 @@ def monthly_cycle(spark: SparkSession, landing_tables: dict[str, landing.Landing
             landing_tables["yellow"].read_since(mark).drop("unique_row_id"),
             payment_types,
         )
-        fact = run_fact(spark, clean, zones_dim, fact_path)
+        fact = run_fact(spark, clean, zones_dim, fact_path, by_time=True)
         vendors, mart = refresh_marts(spark, fact_path, mark, vendors, mart, f"{out_dir}/marts/{month}")
     if run_tests and mart is not None:
         tables = {"fact_trips": fact, "dim_vendors": vendors, "monthly_zone_revenue": mart, "dim_zones": zones_dim,

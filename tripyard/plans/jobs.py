@@ -199,7 +199,9 @@ def trips_in_month(spark: SparkSession, root: str, service: str = "Green", year:
 
 def stored_fact(spark: SparkSession, root: str, name: str = "fact") -> DataFrame:
     """The full-build fact stored under a fresh run folder and read back."""
-    return build.write_fact(fact_trips(spark, root), run_dir(spark, name) + "/fact_trips")
+    clean = warehouse.trips_clean(trips_unioned(spark, root), _t(spark, root, "payment_types"), by_time=True)
+    fact = warehouse.fact_trips(clean, dim_zones(spark, root))
+    return build.write_fact(fact, run_dir(spark, name) + "/fact_trips", by_time=True)
 
 
 def mart_fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -436,7 +438,7 @@ def fact_incremental_build(spark: SparkSession, root: str, first_through: str =
         incremental.rows_through(raw.green, first_through), incremental.rows_through(raw.yellow, first_through),
         raw.payment_types,
     )
-    incremental.run_fact(spark, first, zones_dim, path)
+    incremental.run_fact(spark, first, zones_dim, path, by_time=True)
     everything = incremental.clean_trips_from(raw.green, raw.yellow, raw.payment_types)
     return incremental.run_fact(spark, everything, zones_dim, path)
 
@@ -462,7 +464,7 @@ def ingest_then_refresh(spark: SparkSession, root: str, first_through: str = "20
         raw.payment_types,
     )
     fact_path = f"{out}/fact_trips"
-    incremental.run_fact(spark, clean, warehouse.dim_zones(raw.zones), fact_path)
+    incremental.run_fact(spark, clean, warehouse.dim_zones(raw.zones), fact_path, by_time=True)
     files = {s: incremental.monthly_files(rows) for s, rows in feeds.items()}
     later = sorted({month for by_month in files.values() for month in by_month if month > first_through})
     batches = {

@@ -53,13 +53,18 @@ def with_trip_id(unioned: DataFrame) -> DataFrame:
     return unioned.withColumn("trip_id", key)
 
 
-def trips_clean(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
+def trips_clean(unioned: DataFrame, payment_types: DataFrame, by_time: bool = False) -> DataFrame:
     """One trip per vendor, pick-up time, pick-up zone and service, with key and payment label.
 
     The kept trip has the earliest drop-off (NULL last); of several the one
     whose columns here are smallest, compared left to right. A NULL
     payment type becomes 0, and a code missing from the lookup reads 'Unknown'.
+
+    With ``by_time`` the one shuffle that brings repeats together deals the trips by pick-up time, so that every task
+    holds few months and a table partitioned by month can be written from the result without another shuffle.
     """
+    if by_time:
+        unioned = unioned.repartitionByRange("pickup_datetime", "pickup_location_id", "vendor_id", "service_type")
     rest = [c for c in UNIONED_COLUMNS if c not in DEDUP_KEYS and c != "dropoff_datetime"]
     shown = {"payment_type": F.coalesce("payment_type", F.lit(0))}
     order = [shown.get(c, F.col(c)).asc_nulls_last() for c in ["dropoff_datetime", *rest]]
