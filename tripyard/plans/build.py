@@ -135,8 +135,9 @@ def build_warehouse(spark: SparkSession, raw: RawFeeds, out_dir: str, window: tu
         first["stage_fhv"] = staging.stage_fhv(raw.fhv)
     store(first)
     store({"trips_unioned": warehouse.trips_unioned(t["stage_green"], t["stage_yellow"])})
-    store({"trips_clean": warehouse.trips_clean(t["trips_unioned"], raw.payment_types)})
-    t["fact_trips"] = write_fact(warehouse.fact_trips(t["trips_clean"], t["dim_zones"]), f"{out_dir}/fact_trips")
+    store({"trips_clean": warehouse.trips_clean(t["trips_unioned"], raw.payment_types, by_time=True)})
+    fact = warehouse.fact_trips(t["trips_clean"], t["dim_zones"])
+    t["fact_trips"] = write_fact(fact, f"{out_dir}/fact_trips", by_time=True)
     store({
         "dim_vendors": warehouse.dim_vendors(t["fact_trips"]),
         "monthly_zone_revenue": warehouse.monthly_zone_revenue(t["fact_trips"]),
