@@ -101,12 +101,12 @@ def publish_warehouse(spark: SparkSession, feeds: str, schema: str, out_dir: str
     for name, statement in staging_statements(feeds).items():
         t[name] = create_view(spark, f"{schema}.{name}", statement)
     t["trips_unioned"] = publish("trips_unioned", warehouse.trips_unioned(t["stage_green"], t["stage_yellow"]))
-    t["trips_clean"] = publish("trips_clean", warehouse.trips_clean(t["trips_unioned"], t["payment_types"]))
+    t["trips_clean"] = publish("trips_clean", warehouse.trips_clean(t["trips_unioned"], t["payment_types"], by_time=True))
     t["dim_zones"] = publish("dim_zones", warehouse.dim_zones(t["taxi_zones"]))
     fact = warehouse.fact_trips(t["trips_clean"], t["dim_zones"])
     require_contract(fact, FACT_CONTRACT)
-    # Files that each hold a narrow range of pick-up times let queries on a period skip the others.
-    t["fact_trips"] = publish("fact_trips", fact.repartitionByRange("pickup_datetime", "trip_id"))
+    # The clean trips are stored in slices by pick-up time. Sorted files let queries on a period skip what they do not need.
+    t["fact_trips"] = publish("fact_trips", fact.sortWithinPartitions("pickup_datetime"))
     t["dim_vendors"] = publish("dim_vendors", warehouse.dim_vendors(t["fact_trips"]))
     t["monthly_zone_revenue"] = publish("monthly_zone_revenue", warehouse.monthly_zone_revenue(t["fact_trips"]))
     report = quality.with_run_status(quality.check_suite(spark, t))
