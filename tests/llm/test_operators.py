@@ -146,6 +146,22 @@ def test_near_duplicates_match_brute_force(spark):
     assert [(r["class_id"], r["n_links"]) for r in rows] == [(root[i], links[i]) for i in range(len(texts))]
 
 
+def test_texts_that_share_a_passage_are_soon_settled(spark, monkeypatch):
+    passage = prose(50, 75)
+    texts = [f"{passage} {prose(100 + i, 30)}" for i in range(60)]
+    texts.append(f"{texts[0]} more")
+    rounds, buckets = [], similar._buckets
+
+    def counted(*args):
+        rounds.append(args)
+        assert len(rounds) <= 4
+        return buckets(*args)
+
+    monkeypatch.setattr(similar, "_buckets", counted)
+    rows = similar.similar_documents(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(r["class_id"], r["n_links"]) for r in rows] == [(0, 1), *[(i, 0) for i in range(1, 60)], (0, 1)]
+
+
 def test_lines_stay_once(spark):
     long = prose(9, 80)
     texts = [f"A line.\n{long}\n---", f"a  LINE\n---\nown {prose(5, 9)}", f"{long}x\n\n{prose(6, 9)}", None, ""]

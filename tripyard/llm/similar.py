@@ -3,7 +3,7 @@
 Every document is the set of its word n-grams. A set samples a few of its members in a way that all sets share and
 goes into one bucket for each; sets that sampled the same member meet. Small buckets are compared pair by pair. In a
 large bucket every set is compared with one pivot; sets close to it are settled and the others sample again within
-the bucket, until no large bucket is left. Independent runs are added until a similar pair is found with the wanted
+the bucket, until every large bucket holds only sets that are connected by now. Independent runs are added until a similar pair is found with the wanted
 probability. The comparisons use short sketches and only decide which documents belong together; within such a group
 every pair is then compared exactly, block by block.
 """
@@ -156,14 +156,14 @@ def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).mean(axis=1))
 
 
-def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Links (``a, b``) that connect all sets which may be similar; not every similar pair has a link of its own."""
+def candidate_groups(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Groups of all sets that may be similar: ``node, root`` for each set that has a smaller one in its group."""
     known = sets.where("set_id is not null")
     sketches = known.select("set_id", "sketch")
-    roots = F.array(*[F.lit(run) for run in range(1, runs_needed(recall) + 1)]).cast("array<long>")
-    nodes = stored(_buckets(known.withColumn("nodes", roots), similarity), "buckets")
+    runs = F.array(*[F.lit(run) for run in range(1, runs_needed(recall) + 1)]).cast("array<long>")
+    nodes = stored(_buckets(known.withColumn("nodes", runs), similarity), "buckets")
     alike = F.pandas_udf(_likeness, "double")
-    links = None
+    roots = strays = None
     while True:
         shared = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("set_id").alias("pivot")).where("n > 1")
         members = stored(nodes.join(shared, "node"), "buckets")
@@ -172,8 +172,10 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
             "x.set_id as a", "y.set_id as b"
         )
         large = members.where((F.col("n") > _SMALL_BUCKET) & (F.col("set_id") != F.col("pivot")))
-        pairs = pairs.union(large.select("pivot", "set_id")).distinct()
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        pairs = pairs.union(large.select("pivot", "set_id"))
+        pairs = (pairs if strays is None else pairs.union(strays)).distinct()
+        # Stored, a short list of sets has a known size and is broadcast: the table of all sets is then not shuffled.
+        needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "compared-sets")
         looked_up = sketches.join(needed, "set_id", "left_semi").dropDuplicates(["set_id"])
         compared = stored(
             pairs.join(looked_up.select(F.col("set_id").alias("a"), F.col("sketch").alias("left")), "a")
@@ -181,16 +183,36 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
             .select("a", "b", alike("left", "right").alias("likeness")).where(F.col("likeness") >= _MAYBE),
             "compared",
         )
-        links = compared if links is None else links.union(compared)
         # What is close to the pivot needs no more comparisons: whatever is similar to it is grouped with the pivot too.
         settled = compared.where(F.col("likeness") >= _SETTLED).selectExpr("a as pivot", "b as set_id")
-        rest = large.join(settled, ["pivot", "set_id"], "left_anti").groupBy("set_id").agg(
-            F.collect_set("node").alias("nodes")
+        found = compared.select("a", "b")
+        roots = components(found if roots is None else found.union(roots.select("node", "root")))
+        rest = stored(
+            large.select("node", "pivot", "set_id").join(settled, ["pivot", "set_id"], "left_anti")
+            .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .select("node", "set_id", F.coalesce("root", "set_id").alias("root")),
+            "unsettled",
         )
+        # Only links between groups matter, so buckets of one group are done. Where one group holds most of a bucket, the
+        # few sets outside it are compared with all others at once.
+        groups = rest.groupBy("node", "root").agg(F.count("*").alias("n")).groupBy("node").agg(
+            F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("inside"),
+            (F.sum("n") - F.max("n")).alias("outside"),
+        ).where("outside > 0")
+        rest = rest.join(groups, "node")
+        settles = (F.col("outside") <= _SMALL_BUCKET) & (F.col("outside") < F.col("inside"))
+        few = rest.where(settles)
+        strays = stored(
+            few.where("root != main").alias("x").join(few.alias("y"), "node").where("x.root != y.root").select(
+                F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")
+            ).distinct(),
+            "strays",
+        )
+        rest = stored(rest.where(~settles).groupBy("set_id").agg(F.collect_set("node").alias("nodes")), "unsettled-sets")
         again = known.select("set_id", "members").join(rest, "set_id").dropDuplicates(["set_id"])
         nodes = stored(_buckets(again, similarity), "buckets")
-        if nodes.isEmpty():
-            return links.select("a", "b")
+        if nodes.isEmpty() and strays.isEmpty():
+            return roots
 
 
 def linked(sets: list[np.ndarray], blocks: list[int], similarity: float) -> np.ndarray:
@@ -265,7 +287,7 @@ def similar_documents(
     ignored. A pair of just the wanted similarity is found with probability ``recall``, a closer one more surely.
     """
     sets = stored(shingle_sets(docs, width), "shingles")
-    root_of = components(candidate_links(sets, similarity, recall))
+    root_of = candidate_groups(sets, similarity, recall)
     groups = root_of.select("root", F.col("node").alias("set_id")).union(root_of.select("root", "root").distinct())
     copies = sets.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     members = sets.select("set_id", "members").join(groups, "set_id").dropDuplicates(["set_id"])
