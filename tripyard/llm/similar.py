@@ -3,9 +3,9 @@
 Every document is the set of its word n-grams. A set samples a few of its members in a way that all sets share and
 goes into one bucket for each; sets that sampled the same member meet. Small buckets are compared pair by pair. In a
 large bucket every set is compared with one pivot; sets close to it are settled and the others sample again within
-the bucket, until every large bucket holds only sets that are connected by now. Independent runs are added until a similar pair is found with the wanted
-probability. The comparisons use short sketches and only decide which documents belong together; within such a group
-every pair is then compared exactly, block by block.
+the bucket, until every large bucket holds only sets that are connected by now. Independent runs are added until a
+similar pair is found with the wanted probability. The comparisons use short sketches and only decide which documents
+belong together; within such a group every pair is then compared exactly, block by block.
 """
 
 from __future__ import annotations
