@@ -184,6 +184,14 @@ def test_lines_with_a_changed_word_go(spark):
     assert sum(r["n_dropped"] for r in rows[1::2]) >= 0.9 * len(texts) / 2
 
 
+def test_common_phrases_do_not_bring_lines_together(spark):
+    pick = random.Random(4)
+    words = [["".join(pick.choices("abcdeinorst", k=7)) for _ in range(7)] for _ in range(40)]
+    texts = [" ".join([*line[:4], "one of the", *line[4:]]) for line in words]
+    runs = Counter(run for r in lines.line_hashes(table(spark, texts)).collect() for run in r["by_words"])
+    assert len(runs) >= 4 * len(texts) and max(runs.values()) == 1
+
+
 def test_every_line_of_a_group_meets_those_of_others(spark):
     # Lines 1 and 2 are one group; only line 2 has a length that line 3 can be similar to. Line 4 is tiny and line 5 is not.
     sample = 1 + (2 << 16) + (3 << 32)
