@@ -190,6 +190,19 @@ def test_common_phrases_do_not_bring_lines_together(spark):
     texts = [" ".join([*line[:4], "one of the", *line[4:]]) for line in words]
     runs = Counter(run for r in lines.line_hashes(table(spark, texts)).collect() for run in r["by_words"])
     assert len(runs) >= 4 * len(texts) and max(runs.values()) == 1
+    short = table(spark, [f"{a} the {b} the {c}" for a, b, c, *_ in words])
+    runs = Counter(run for r in lines.line_hashes(short).collect() for run in r["by_letters"])
+    assert max(runs.values()) <= len(words) / 10
+
+
+def test_short_lines_of_all_lengths_find_their_copies(spark):
+    texts = []
+    for i in range(120):
+        line = prose(3000 + i, 20)[:12 + i // 3].strip()
+        texts += [line, f"{line[:5]}{line[5:].replace(line[7], 'q', 1)}"]
+    rows = lines.deduplicated(table(spark, texts)).orderBy("doc_id").collect()
+    assert not any(r["n_dropped"] for r in rows[::2])
+    assert sum(r["n_dropped"] for r in rows[1::2]) >= 0.95 * len(texts) / 2
 
 
 def test_every_line_of_a_group_meets_those_of_others(spark):
