@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from rows import ts, yellow
+from tripyard.operators.merges import merge_files
 from tripyard.plans import landing
 from tripyard.session import run_dir
 
@@ -65,3 +66,17 @@ def test_merge_reads_only_batch_months(spark):
                                                "tpep_dropoff_datetime": ts("2019-03-05 10:20:00")}]), "yellow")
     plan = table.new_rows(later)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(landing_month" in plan and "2019-03" in plan
+
+
+def test_files_are_merged_with_one_shuffle_of_their_rows(spark):
+    table = _table(spark)
+    files = [yellow(spark, [{}, {}, {"fare_amount": fare}], f"yellow_tripdata_2019-0{n}.csv")
+             for n, fare in ((2, 1.0), (1, 2.0), (3, 3.0))]
+    stamped = landing.stamp_batch(files[0].unionByName(files[1]), "yellow")
+    assert table.append(stamped, order=F.col("filename")) == 4
+    more = landing.stamp_batch(files[0].unionByName(files[2]), "yellow").withColumn("landing_month", F.lit("2019-01"))
+    merged = merge_files(table._read_all(), more, "landing_month", F.col("filename"))
+    assert [(r["filename"], r["fare_amount"]) for r in merged.collect()] == [("yellow_tripdata_2019-03.csv", 3.0)]
+    # Joins of large tables would shuffle the rows once more each.
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan.split("== Initial Plan ==")[0] and "Exchange hashpartitioning" not in plan

@@ -4,6 +4,8 @@ Spark's Parquet tables have no MERGE, so each merge is a join plus a write:
 
 * ``merge_insert_only``: batch rows whose key the target lacks (a left anti
   join); repeats inside the batch are all kept, nothing in the target changes.
+* ``merge_files``: the same for a batch of many files, of which each key keeps
+  the first file's rows, and with rows dealt as a partitioned table stores them.
 * ``first_file_rows``: for a backfill of many files, keep every row of the
   earliest file holding each key. This equals loading the files one by one in
   that order. The earliest file per key is a partial (map-side) aggregate and
@@ -16,7 +18,7 @@ Spark's Parquet tables have no MERGE, so each merge is a join plus a write:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +28,21 @@ def merge_insert_only(target: DataFrame, batch: DataFrame, key: str = "unique_ro
     return batch.join(target.select(F.col(key).alias("_tk")), F.col(key) == F.col("_tk"), "left_anti")
 
 
+def merge_files(target: DataFrame, batch: DataFrame, slices: str, order: Column, key: str = "unique_row_id") -> DataFrame:
+    """Batch rows of the first file (smallest ``order``) holding each ``key``, without keys that ``target`` has.
+
+    ``slices`` is a column that rows with equal keys have in common. One shuffle deals the batch, and the keys of
+    ``target``, by this column and the key. A row is kept if its file is the first of its key, the target counting as
+    the earliest file. So the volume shuffled grows with the batch only, however many keys repeat, and every partition
+    of the result is a slice that can be written as it is.
+    """
+    known = target.select(slices, key).withColumn("_place", F.lit(0))
+    files = batch.withColumns({"_order": order, "_place": F.lit(1)}).where(F.col("_order").isNotNull())
+    dealt = files.unionByName(known, allowMissingColumns=True).repartitionByRange(slices, key)
+    place = F.rank().over(Window.partitionBy(slices, key).orderBy("_place", "_order"))
+    return dealt.withColumn("_rank", place).where("_rank = 1 and _place = 1").drop("_order", "_place", "_rank")
+
+
 def first_file_rows(rows: DataFrame, order: Column, key: str = "unique_row_id") -> DataFrame:
     """Rows of the first file (smallest ``order``) holding each ``key``, repeats in that file included."""
     ranked = rows.withColumn("_order", order)

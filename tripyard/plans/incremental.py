@@ -164,7 +164,7 @@ def monthly_cycle(spark: SparkSession, landing_tables: dict[str, landing.Landing
     mart = vendors = fact = None
     for month in sorted(month_batches):
         for service, rows in month_batches[month].items():
-            landing_tables[service].append(landing.backfill_rows(landing.stamp_batch(rows, service)))
+            landing_tables[service].append(landing.stamp_batch(rows, service), order=F.col("filename"))
         mark = high_water_mark(build.read_fact(spark, fact_path), "pickup_datetime") \
             if fact_exists(spark, fact_path) else None
         clean = clean_trips_from(

@@ -323,7 +323,7 @@ def row_fingerprint(spark: SparkSession, root: str) -> DataFrame:
 def _backfill_from_parquet(spark: SparkSession, root: str, service: str) -> DataFrame:
     table = landing.LandingTable(spark, run_dir(spark, f"{service}-landing"), service)
     stamped = landing.stamp_batch(_t(spark, root, f"{service}_trips"), service)
-    table.append(landing.backfill_rows(stamped))
+    table.append(stamped, order=F.col("filename"))
     return table.read()
 
 
@@ -390,7 +390,7 @@ def insert_only_merge(spark: SparkSession, root: str, target_year: int = 2019,
     yellow = _t(spark, root, "yellow_trips")
     table = landing.LandingTable(spark, run_dir(spark, "merge"), "yellow")
     year_rows = yellow.where(F.col("filename").startswith(f"yellow_tripdata_{target_year}-"))
-    table.append(landing.backfill_rows(landing.stamp_batch(year_rows, "yellow")))
+    table.append(landing.stamp_batch(year_rows, "yellow"), order=F.col("filename"))
     batch = landing.stamp_batch(yellow.where(F.col("filename") == F.lit(batch_file)), "yellow")
     table.append(batch)
     return table.read()
@@ -458,7 +458,7 @@ def ingest_then_refresh(spark: SparkSession, root: str, first_through: str = "20
     tables = {s: landing.LandingTable(spark, f"{out}/landing_{s}", s) for s in feeds}
     for s, rows in feeds.items():
         start = incremental.rows_through(rows, first_through)
-        tables[s].append(landing.backfill_rows(landing.stamp_batch(start, s)))
+        tables[s].append(landing.stamp_batch(start, s), order=F.col("filename"))
     clean = incremental.clean_trips_from(
         tables["green"].read().drop("unique_row_id"), tables["yellow"].read().drop("unique_row_id"),
         raw.payment_types,

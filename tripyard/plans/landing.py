@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions import row_fingerprint
-from tripyard.operators.merges import first_file_rows, merge_insert_only
+from tripyard.operators.merges import first_file_rows, merge_files, merge_insert_only
 from tripyard.session import run_dir, shared_dir
 from tripyard.schemas import RAW_BY_SERVICE, TIME_COLUMNS, landing_columns, landing_schema
 from tripyard.sources import delivered
@@ -112,35 +112,30 @@ class LandingTable:
         self.ensure()
         return merge_insert_only(self._known(self.months_of(batch)), batch)
 
-    def append(self, batch: DataFrame) -> int:
+    def append(self, batch: DataFrame, order: Column | None = None) -> int:
         """Insert-only merge of a stamped batch; returns the number of rows inserted.
 
-        Into an empty table the batch is written in one pass. Otherwise it is
-        computed once and stored under the shared checkpoint folder; its months
-        (a short list) select the partitions the anti join reads. The insert
-        counts its rows while writing.
+        With ``order`` the batch is merged as if file by file in that order: of
+        each fingerprint only the first file's rows are inserted. Without it the
+        batch counts as one file. The batch's months (a short list) select the
+        partitions whose fingerprints are read, and the rows are shuffled once,
+        into contiguous (month, fingerprint) slices: a month lands as a few
+        large files, not one per task. The insert counts its rows while writing.
         """
         dated = batch.withColumn(PARTITION, month_of_row(self.service))
-        if not self.exists() or self._read_all().limit(1).count() == 0:
-            fresh = dated
-        else:
-            staged = dated.checkpoint(eager=True)
-            months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
-            fresh = merge_insert_only(self._known(months), staged)
+        known = self._known(self.months_of(batch)) if self.exists() else self.spark.createDataFrame([], self.schema)
+        fresh = merge_files(known, dated, PARTITION, F.lit(1) if order is None else order)
         seen = Observation("landing_insert")
-        # Contiguous (month, fingerprint) slices per task: a month lands as a few large files, not one per task.
         # The count sits above the exchange so the range sampling pass does not count rows twice.
-        laid_out = fresh.select(*self.schema.fieldNames()).repartitionByRange(PARTITION, "unique_row_id")
-        counted = laid_out.observe(seen, F.count(F.lit(1)).alias("rows"))
+        counted = fresh.select(*self.schema.fieldNames()).observe(seen, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("append").partitionBy(PARTITION).parquet(self.path)
         self.ensure()
         return int(seen.get.get("rows", 0))
 
 
-def first_delivered(rows: DataFrame, service: str) -> DataFrame:
-    """Landing rows of delivered files: all lines of the first file, by month and path, that holds each fingerprint."""
-    order = F.struct(delivered.month_key_of(F.col("path")), F.col("path"))
-    return first_file_rows(stamp_batch(rows, service, order=order), F.col("_order")).select(*landing_columns(service))
+def stamp_delivered(rows: DataFrame, service: str) -> DataFrame:
+    """Landing columns of delivered files' rows, and ``_order``, in which the files are merged: by month, then path."""
+    return stamp_batch(rows, service, order=F.struct(delivered.month_key_of(F.col("path")), F.col("path")))
 
 
 def ingest_delivered(spark: SparkSession, lines: DataFrame, service: str, landing: LandingTable,
@@ -162,7 +157,7 @@ def ingest_delivered(spark: SparkSession, lines: DataFrame, service: str, landin
         raise delivered.InvalidFile(
             "invalid file(s), nothing loaded: " + ", ".join(f"{r[0]} (line {r[1]})" for r in invalid)
         )
-    landing.append(first_delivered(rows, service))
+    landing.append(stamp_delivered(rows, service), order=F.col("_order"))
     return report
 
 

@@ -37,7 +37,7 @@ def csv_batch_merger(table: landing.LandingTable, service: str, prefix: str):
         report, rows = delivered.checked_rows(lines, service, run_dir(table.spark, "parsed"))
         for row in report.where(~F.col("valid")).collect():
             log.warning("batch %d: rejected %s, first bad line %s", batch_id, row["path"], row["first_bad_line"])
-        table.append(landing.first_delivered(rows, service))
+        table.append(landing.stamp_delivered(rows, service), order=F.col("_order"))
 
     return merge
 
@@ -66,8 +66,7 @@ def start_csv_ingest(spark: SparkSession, folder: str, service: str, table: land
 def parquet_batch_merger(table: landing.LandingTable, service: str):
     """The ``foreachBatch`` function of the Parquet stream."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stamped = landing.stamp_batch(batch, service)
-        table.append(landing.backfill_rows(stamped))
+        table.append(landing.stamp_batch(batch, service), order=F.col("filename"))
 
     return merge
 
