@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
-from tripyard.plans import incremental, jobs, landing, warehouse
+from tripyard.plans import catchup, incremental, jobs, landing, warehouse
+from tripyard.plans.build import read_fact
 from tripyard.session import run_dir
 from tripyard.sources.tables import read_table
 
@@ -117,3 +118,16 @@ def test_stored_fact_is_shuffled_once(spark, sf0001):
     files = list(Path(folder).glob("pickup_month=*/*.parquet"))
     months = {file.parent for file in files}
     assert len(files) <= len(months) + 8, "a month must be stored as few files"
+
+
+def test_clean_trips_are_shuffled_once_to_find_missed_ones(spark, sf0001):
+    trips, payments = jobs.trips_unioned(spark, sf0001), read_table(spark, sf0001, "payment_types")
+    clean = warehouse.trips_clean(trips, payments, by_id=True)
+    fact = read_fact(spark, jobs.stored_fact(spark, sf0001, "known").inputFiles()[0].rsplit("/", 2)[0])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the stored fact were large
+    try:
+        plan = _plan(catchup.missed_trips(fact, clean))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2, "one shuffle of the clean trips and one of the stored keys"
+    assert clean.exceptAll(warehouse.trips_clean(trips, payments)).isEmpty()

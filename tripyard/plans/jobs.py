@@ -447,7 +447,8 @@ def late_trip_catchup(spark: SparkSession, root: str) -> DataFrame:
     """Build the fact incrementally, merge the trips its high-water mark skipped, and report them per month."""
     out = run_dir(spark, "catch-up")
     fact_incremental_build(spark, root, path=f"{out}/fact_trips")
-    return catchup.catch_up(spark, f"{out}/fact_trips", trips_clean(spark, root), dim_zones(spark, root), f"{out}/marts")
+    clean = warehouse.trips_clean(trips_unioned(spark, root), _t(spark, root, "payment_types"), by_id=True)
+    return catchup.catch_up(spark, f"{out}/fact_trips", clean, dim_zones(spark, root), f"{out}/marts")
 
 
 def ingest_then_refresh(spark: SparkSession, root: str, first_through: str = "2020-06") -> DataFrame:

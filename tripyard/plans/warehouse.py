@@ -53,7 +53,7 @@ def with_trip_id(unioned: DataFrame) -> DataFrame:
     return unioned.withColumn("trip_id", key)
 
 
-def trips_clean(unioned: DataFrame, payment_types: DataFrame, by_time: bool = False) -> DataFrame:
+def trips_clean(unioned: DataFrame, payment_types: DataFrame, by_time: bool = False, by_id: bool = False) -> DataFrame:
     """One trip per vendor, pick-up time, pick-up zone and service, with key and payment label.
 
     The kept trip has the earliest drop-off (NULL last); of several the one
@@ -61,16 +61,21 @@ def trips_clean(unioned: DataFrame, payment_types: DataFrame, by_time: bool = Fa
     payment type becomes 0, and a code missing from the lookup reads 'Unknown'.
 
     With ``by_time`` the one shuffle that brings repeats together deals the trips by pick-up time, so that every task
-    holds few months and a table partitioned by month can be written from the result without another shuffle.
+    holds few months and a table partitioned by month can be written from the result without another shuffle. With
+    ``by_id`` it deals them by ``trip_id``, so that a join on this key does not shuffle the clean trips again.
     """
+    keys = DEDUP_KEYS
     if by_time:
         unioned = unioned.repartitionByRange("pickup_datetime", "pickup_location_id", "vendor_id", "service_type")
+    elif by_id:
+        unioned = with_trip_id(unioned).repartition("trip_id")
+        keys = ["trip_id", *DEDUP_KEYS]
     rest = [c for c in UNIONED_COLUMNS if c not in DEDUP_KEYS and c != "dropoff_datetime"]
     shown = {"payment_type": F.coalesce("payment_type", F.lit(0))}
     order = [shown.get(c, F.col(c)).asc_nulls_last() for c in ["dropoff_datetime", *rest]]
-    deduped = keep_first(unioned, DEDUP_KEYS, order)
+    deduped = keep_first(unioned, keys, order)
     labelled = join_left_default(
-        with_trip_id(deduped), payment_types, "payment_type", "payment_type", "description",
+        deduped if by_id else with_trip_id(deduped), payment_types, "payment_type", "payment_type", "description",
         "payment_type_description",
     )
     return labelled.select(*CLEAN_COLUMNS)
