@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rows import green, payment_types, ts, yellow, zones
-from tripyard.plans import analyses, quality, staging, warehouse
+from tripyard.plans import analyses, build, quality, staging, warehouse
+from tripyard.session import run_dir
 
 
 def _fact(spark, green_rows, yellow_rows, window=None):
@@ -147,3 +150,14 @@ def test_build_without_stored_staging_gives_same_mart(spark, sf0001):
     assert not lean.tables["trips_unioned"].inputFiles()[0].endswith("trips_unioned")
     full = jobs.monthly_zone_revenue(spark, sf0001)
     assert sorted(map(tuple, lean.mart.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+
+def test_fact_digests_are_stored_compactly_and_settings_kept(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, folder = spark.conf.get(setting), run_dir(spark, "compact")
+    trips = [{"tpep_pickup_datetime": ts(f"{2019 + n // 12}-{n % 12 + 1:02d}-01 10:00:00")} for n in range(20)]
+    fact = _fact(spark, [], trips).coalesce(1)  # more months in one task than it writes side by side
+    assert build.write_fact(fact, folder, by_time=True).exceptAll(fact).isEmpty()
+    assert spark.conf.get(setting) == before
+    files = [pq.ParquetFile(file).metadata for file in Path(folder).glob("pickup_month=*/*.parquet")]
+    assert len(files) == 20 and {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}

@@ -22,13 +22,17 @@ from tripyard.contracts import require_contract
 from tripyard.functions import month_of
 from tripyard.plans import quality, staging, warehouse
 from tripyard.schemas import FACT_COLUMNS, FACT_CONTRACT
-from tripyard.sources.writers import materialize_table
+from tripyard.sources.writers import COMPRESSION, materialize_table
 
 log = logging.getLogger(__name__)
 
 # The fact is stored partitioned by pick-up month so merges rewrite only touched months.
 FACT_PARTITION = "pickup_month"
 
+# Months that a task may write side by side. Spark sorts the rows of a task by month only if it meets more.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MONTHS_AT_ONCE = "8"
+
 
 @dataclass
 class RawFeeds:
@@ -71,7 +75,8 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite", by_time: boo
     A fact whose columns differ from the contract raises before anything is
     written, so an existing table stays as it was. ``by_time`` says that the
     fact's partitions are already slices by pick-up time: they are written as
-    they are, which saves a shuffle of the whole fact.
+    they are, which saves a shuffle of the whole fact. A slice holds few months,
+    so a file is kept open for each instead of sorting (and spilling) the rows.
     """
     require_contract(fact, FACT_CONTRACT)
     partitioned = fact.withColumn(FACT_PARTITION, month_of(F.col("pickup_datetime")))
@@ -79,10 +84,16 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite", by_time: boo
     # is stored as (its size / partition size) files instead of one small file per task; trip_id, an MD5,
     # spreads a busy month evenly over tasks.
     laid_out = partitioned if by_time else partitioned.repartitionByRange(FACT_PARTITION, "trip_id")
-    writer = laid_out.write.mode(mode).partitionBy(FACT_PARTITION)
+    writer = laid_out.write.mode(mode).option("compression", COMPRESSION).partitionBy(FACT_PARTITION)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+    conf = fact.sparkSession.conf
+    before = conf.get(_OPEN_FILES)
+    conf.set(_OPEN_FILES, _MONTHS_AT_ONCE if by_time else before)
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(_OPEN_FILES, before)
     return read_fact(fact.sparkSession, path)
 
 

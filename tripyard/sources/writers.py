@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tripyard.contracts import require_contract
 
+# Trip ids and fingerprints are digests in hexadecimal, which zstd stores in little more than half the space.
+COMPRESSION = "zstd"
+
 
 def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
